@@ -1,0 +1,32 @@
+"""Join helpers: broadcast only behind a row-count check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that the jobs will ever broadcast on purpose.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side turns out to be large; a large side is left to a shuffle join
+    (with adaptive skew splitting) instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL, keeping one copy of each key."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    joined = left.join(right, cond, how)
+    right_only = [c for c in right.columns if c not in keys]
+    left_cols = [left[c] for c in left.columns]
+    return joined.select(*left_cols, *[right[c] for c in right_only])
