@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else "nan"
     if isinstance(v, dt.datetime):
@@ -38,8 +38,25 @@ def _norm(v):
     return v
 
 
+def _sort_value(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sort_value(x) if x is not None else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def rows_match(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))
 
 
 def normalized(rows) -> list[tuple]:
@@ -57,7 +74,7 @@ def assert_same_rows(df, root: str, sql: str, max_show: int = 5) -> None:
     d_cols, d_rows = duck_rows(root, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalized(s_rows), normalized(d_rows)
-    if a != b:
+    if not rows_match(a, b):
         sa, sb = set(a), set(b)
         only_s = [r for r in a if r not in sb][:max_show]
         only_d = [r for r in b if r not in sa][:max_show]
