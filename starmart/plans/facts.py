@@ -18,13 +18,13 @@ from starmart.operators.keys import dense_row_ids
 from starmart.schemas import FACT_STOCK_COLUMNS, FACT_VENTAS_COLUMNS
 
 
-def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFrame,
-                dim_producto: DataFrame) -> DataFrame:
-    """Every sales line with outlet, customer and product looked up, each copy numbered.
+def fact_ventas_rows(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFrame,
+                     dim_producto: DataFrame) -> DataFrame:
+    """The sales fact's rows before numbering, with the raw customer and SKU kept.
 
     ``sku`` and ``distribuidor`` come from the matched product and customer
-    rows, so a SKU never counted in stock becomes NULL. ``venta_id`` numbers all
-    rows 1..N by the raw date, customer and SKU, then the output columns.
+    rows, so a SKU never counted in stock becomes NULL. Reports that do not
+    need ``venta_id`` use these rows directly and skip the numbering pass.
     """
     v = ventas.select(
         F.col("sucursal").alias("_suc"), F.col("cliente").alias("_cli"),
@@ -47,6 +47,17 @@ def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFra
             "venta_importe", "distribuidor",
         )
     )
+    return joined
+
+
+def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFrame,
+                dim_producto: DataFrame) -> DataFrame:
+    """Every sales line with outlet, customer and product looked up, each copy numbered.
+
+    ``venta_id`` numbers all rows 1..N by the raw date, customer and SKU, then
+    the output columns, so ids are repeatable for the same input.
+    """
+    joined = fact_ventas_rows(ventas, dim_sucursal, dim_cliente, dim_producto)
     order = ["fecha_cierre", "_cli", "_sku", "sucursal_id", "cliente_id", "sku",
              "condicion_venta", "venta_unidades", "venta_importe", "distribuidor"]
     return dense_row_ids(joined, order, "venta_id").select(*FACT_VENTAS_COLUMNS)
