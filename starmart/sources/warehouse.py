@@ -34,6 +34,10 @@ _MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+# Manifests as read back: the commit folder's run id becomes a column.
+_COMMITS_SCHEMA = T.StructType([*_MANIFEST_SCHEMA.fields, T.StructField("run", T.StringType())])
+
+
 class TableNotFound(LookupError):
     """No committed run contains the requested table."""
 
@@ -108,8 +112,7 @@ def published_path(spark: SparkSession, name: str, root: str | None = None) -> s
     """Folder of the newest committed version of table ``name``."""
     root = (root or warehouse_root(spark)).rstrip("/")
     try:
-        commits = spark.read.schema(_MANIFEST_SCHEMA.add("run", T.StringType())).json(
-            f"{root}/_commits")
+        commits = spark.read.schema(_COMMITS_SCHEMA).json(f"{root}/_commits")
     except Exception as exc:
         raise TableNotFound(name) from exc
     latest = (commits.where(F.col("table_name") == name)
