@@ -9,6 +9,7 @@ sales be enriched with the master data as it was on the sale date.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,6 +143,25 @@ def sales_point_in_time_enrich(ventas: DataFrame, maestro: DataFrame) -> DataFra
                     F.col("_prov").alias("provincia"), F.col("_deuda").alias("deuda_vencida"))
 
 
+def debt_alerts(maestro: DataFrame, limit=Decimal("1000000.00")) -> DataFrame:
+    """Master lines whose debt is above ``limit`` while the pair's previous line was not.
+
+    Lines with a debt are ordered per (outlet, customer) as in the history; the
+    first line above the limit, or one following a line at or below it, is an
+    alert. Equal alerts from repeated lines count once.
+    """
+    rows = (maestro.where(F.col("sucursal").isNotNull() & F.col("cliente").isNotNull()
+                          & F.col("deuda_vencida").isNotNull())
+            .withColumn("file_date", file_date_from_path(F.col("archivo"), MAESTRO.prefix)))
+    order = [F.col(c).asc_nulls_first() for c in ["file_date", "archivo", *MAESTRO.column_names]]
+    w = Window.partitionBy("sucursal", "cliente").orderBy(*order)
+    prev = F.lag("deuda_vencida").over(w)
+    j = rows.select("sucursal", "cliente", "file_date", "deuda_vencida", prev.alias("prev_deuda"))
+    return j.where((F.col("deuda_vencida") > F.lit(Decimal(limit)))
+                   & (F.col("prev_deuda").isNull()
+                      | (F.col("prev_deuda") <= F.lit(Decimal(limit))))).distinct()
+
+
 def _link_keys(maestro: DataFrame) -> DataFrame:
     """(cliente, key) edges: normalised tax id or phone shared by customer codes."""
     cuit = cuit_digits(F.col("cuit"))
@@ -327,3 +347,23 @@ def _debt_exposure_sql() -> str:
 
 
 DEBT_EXPOSURE_SQL = _debt_exposure_sql()
+
+DEBT_ALERTS_SQL = """
+WITH o AS (
+  SELECT *, try_strptime(NULLIF(regexp_extract(archivo, 'Maestro_([0-9]{8})', 1), ''),
+                         '%Y%m%d')::DATE AS file_date
+  FROM maestro
+  WHERE sucursal IS NOT NULL AND cliente IS NOT NULL AND deuda_vencida IS NOT NULL),
+l AS (
+  SELECT sucursal, cliente, file_date, deuda_vencida,
+         lag(deuda_vencida) OVER (PARTITION BY sucursal, cliente ORDER BY file_date NULLS FIRST,
+           archivo NULLS FIRST, sucursal NULLS FIRST, cliente NULLS FIRST,
+           distribuidor NULLS FIRST, provincia NULLS FIRST, ciudad NULLS FIRST,
+           tipo_negocio NULLS FIRST, coordenada_latitud NULLS FIRST,
+           coordenada_longitud NULLS FIRST, nombre_cliente NULLS FIRST, razon_social NULLS FIRST,
+           cuit NULLS FIRST, telefono NULLS FIRST, dia_visita NULLS FIRST, fecha_alta NULLS FIRST,
+           fecha_baja NULLS FIRST, deuda_vencida NULLS FIRST) AS prev_deuda
+  FROM o)
+SELECT DISTINCT sucursal, cliente, file_date, deuda_vencida, prev_deuda FROM l
+WHERE deuda_vencida > 1000000.00 AND (prev_deuda IS NULL OR prev_deuda <= 1000000.00)
+"""
