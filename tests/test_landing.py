@@ -177,3 +177,24 @@ def test_infer_schema(spark):
     assert got[("ventas", 7)] == ("venta_importe", "double")
     assert got[("ventas", 5)] == ("condicion_venta", "string")
     assert got[("stock", 4)] == ("producto", "string")
+
+
+def test_folder_reader_matches_table_loader(spark, scratch_dir):
+    import os
+
+    from starmart.sources import csvfiles
+
+    good = {k: v for k, v in FILES.items()
+            if "/ventas/" in k and k.endswith(".csv") and v and "venta_clientes" not in k}
+    for ruta, text in good.items():
+        path = os.path.join(scratch_dir, ruta)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    got = csvfiles.scan_feed_folder(spark, scratch_dir, VENTAS)
+    rows = sorted((r.sucursal, r.sku, r.venta_unidades, r.condicion_venta) for r in got.collect())
+    want = sorted((r.sucursal, r.sku, r.venta_unidades, r.condicion_venta)
+                  for r in L.load_feed(batch(spark).where(F.col("ruta").isin(list(good))),
+                                       VENTAS).collect())
+    assert rows == want
+    assert all(r.archivo.startswith("file:") for r in got.collect())
