@@ -65,6 +65,40 @@ def dense_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str,
     return numbered.drop(_PART, _MONO, _OFFSET)
 
 
+def dense_row_ids_nested(df: DataFrame, outer: str, inner: str, order: Sequence[Column | str],
+                         id_name: str) -> DataFrame:
+    """Number rows 1..N in ``order``, whose first two keys are ``outer`` and ``inner``.
+
+    Rows are counted per (outer, inner) group. Offsets of outer values come
+    from a running sum over at most one row per outer value (use a key of
+    bounded cardinality such as a date), offsets of inner groups from a running
+    sum within each outer value, and positions inside a group from
+    ``row_number`` over a window partitioned by (outer, inner). Everything is
+    deterministic hash partitioning: no range sampling, no checkpoint, and a
+    recomputed task yields the same ids. A hot value of any later key is
+    spread over many (outer, inner) groups.
+    """
+    keys = _ascending(order)
+    eq = [outer, inner]
+    counts = df.groupBy(*eq).agg(F.count(F.lit(1)).alias("_n"))
+    per_outer = counts.groupBy(outer).agg(F.sum("_n").alias("_no"))
+    outer_off = per_outer.select(outer, F.coalesce(F.sum("_no").over(
+        Window.orderBy(F.col(outer).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_oo"))
+    inner_off = counts.select(*eq, F.coalesce(F.sum("_n").over(
+        Window.partitionBy(outer).orderBy(F.col(inner).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_io"))
+    offsets = inner_off.join(F.broadcast(outer_off),
+                             inner_off[outer].eqNullSafe(outer_off[outer])).select(
+        inner_off[outer], inner_off[inner], (F.col("_oo") + F.col("_io")).alias("_off"))
+    rn = F.row_number().over(Window.partitionBy(*eq).orderBy(*keys))
+    numbered = df.withColumn("_rn", rn)
+    cond = numbered[outer].eqNullSafe(offsets[outer]) & numbered[inner].eqNullSafe(offsets[inner])
+    j = numbered.join(offsets, cond)
+    return j.select(*[numbered[c] for c in df.columns],
+                    (F.col("_off") + F.col("_rn")).cast("long").alias(id_name))
+
+
 def window_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str) -> DataFrame:
     """Reference numbering with a single global window; for tests and tiny data."""
     w = Window.orderBy(*_ascending(order))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small
-from starmart.operators.keys import dense_row_ids
+from starmart.operators.keys import dense_row_ids_nested
 from starmart.schemas import FACT_STOCK_COLUMNS, FACT_VENTAS_COLUMNS
 
 
@@ -60,7 +60,10 @@ def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFra
     joined = fact_ventas_rows(ventas, dim_sucursal, dim_cliente, dim_producto)
     order = ["fecha_cierre", "_cli", "_sku", "sucursal_id", "cliente_id", "sku",
              "condicion_venta", "venta_unidades", "venta_importe", "distribuidor"]
-    return dense_row_ids(joined, order, "venta_id").select(*FACT_VENTAS_COLUMNS)
+    # Dates are bounded by the calendar and (date, customer) groups by one
+    # customer's lines of a day, so nested numbering needs no global sort.
+    numbered = dense_row_ids_nested(joined, "fecha_cierre", "_cli", order, "venta_id")
+    return numbered.select(*FACT_VENTAS_COLUMNS)
 
 
 def fact_stock(stock: DataFrame, dim_sucursal: DataFrame) -> DataFrame:

@@ -60,3 +60,15 @@ def test_top_k_keeps_ties_and_matches_plain_rank(spark):
                 want.append((*r, rank))
     assert got == sorted(want)
     assert sum(1 for r in got if r[0] == "x") >= 12
+
+
+def test_nested_ids_match_global_window(spark):
+    from starmart.operators.keys import dense_row_ids_nested
+
+    df = _data(spark)
+    order = ["k", "s", "v"]
+    got = sorted((tuple(r) for r in dense_row_ids_nested(df, "k", "s", order, "id")
+                  .select("id", *order).collect()), key=lambda t: t[0])
+    want = sorted((tuple(r) for r in window_row_ids(df, order, "id").select("id", *order)
+                   .collect()), key=lambda t: t[0])
+    assert got == want
