@@ -12,10 +12,12 @@ if an executor is lost and work is recomputed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.session import ensure_checkpoint_dir
 
@@ -65,6 +67,22 @@ def dense_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str,
     return numbered.drop(_PART, _MONO, _OFFSET)
 
 
+def _non_null_key(df: DataFrame, col: str) -> tuple[Column, Column]:
+    """(value with NULL replaced by a fixed default, is-NULL flag): an equality-joinable key."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.StringType):
+        default = F.lit("")
+    elif isinstance(dtype, T.DateType):
+        default = F.lit(dt.date(1970, 1, 1))
+    elif isinstance(dtype, T.TimestampType):
+        default = F.lit(dt.datetime(1970, 1, 1))
+    elif isinstance(dtype, T.BooleanType):
+        default = F.lit(False)
+    else:
+        default = F.lit(0).cast(dtype)
+    return F.coalesce(F.col(col), default), F.col(col).isNull()
+
+
 def dense_row_ids_nested(df: DataFrame, outer: str, inner: str, order: Sequence[Column | str],
                          id_name: str) -> DataFrame:
     """Number rows 1..N in ``order``, whose first two keys are ``outer`` and ``inner``.
@@ -73,30 +91,34 @@ def dense_row_ids_nested(df: DataFrame, outer: str, inner: str, order: Sequence[
     from a running sum over at most one row per outer value (use a key of
     bounded cardinality such as a date), offsets of inner groups from a running
     sum within each outer value, and positions inside a group from
-    ``row_number`` over a window partitioned by (outer, inner). Everything is
-    deterministic hash partitioning: no range sampling, no checkpoint, and a
-    recomputed task yields the same ids. A hot value of any later key is
-    spread over many (outer, inner) groups.
+    ``row_number`` over a window partitioned by (outer, inner). The rows are
+    shuffled once: the window and the join with the offsets share one hash
+    partitioning on NULL-free copies of the two keys. Everything is
+    deterministic: no range sampling, no checkpoint, and a recomputed task
+    yields the same ids. A hot value of any later key is spread over many
+    (outer, inner) groups.
     """
     keys = _ascending(order)
-    eq = [outer, inner]
-    counts = df.groupBy(*eq).agg(F.count(F.lit(1)).alias("_n"))
-    per_outer = counts.groupBy(outer).agg(F.sum("_n").alias("_no"))
-    outer_off = per_outer.select(outer, F.coalesce(F.sum("_no").over(
-        Window.orderBy(F.col(outer).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_oo"))
+    ok, on = _non_null_key(df, outer)
+    ik, inn = _non_null_key(df, inner)
+    eq = ["_sm_ok", "_sm_on", "_sm_ik", "_sm_in"]
+    keyed = df.withColumns({"_sm_ok": ok, "_sm_on": on, "_sm_ik": ik, "_sm_in": inn})
+    counts = keyed.groupBy(*eq).agg(F.count(F.lit(1)).alias("_n"))
+    # NULL sorts first: the NULL flag descending, then the value.
+    outer_order = [F.col("_sm_on").desc(), F.col("_sm_ok").asc()]
+    inner_order = [F.col("_sm_in").desc(), F.col("_sm_ik").asc()]
+    per_outer = counts.groupBy("_sm_ok", "_sm_on").agg(F.sum("_n").alias("_no"))
+    outer_off = per_outer.select("_sm_ok", "_sm_on", F.coalesce(F.sum("_no").over(
+        Window.orderBy(*outer_order).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_oo"))
     inner_off = counts.select(*eq, F.coalesce(F.sum("_n").over(
-        Window.partitionBy(outer).orderBy(F.col(inner).asc_nulls_first())
+        Window.partitionBy("_sm_ok", "_sm_on").orderBy(*inner_order)
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_io"))
-    offsets = inner_off.join(F.broadcast(outer_off),
-                             inner_off[outer].eqNullSafe(outer_off[outer])).select(
-        inner_off[outer], inner_off[inner], (F.col("_oo") + F.col("_io")).alias("_off"))
-    rn = F.row_number().over(Window.partitionBy(*eq).orderBy(*keys))
-    numbered = df.withColumn("_rn", rn)
-    cond = numbered[outer].eqNullSafe(offsets[outer]) & numbered[inner].eqNullSafe(offsets[inner])
-    j = numbered.join(offsets, cond)
-    return j.select(*[numbered[c] for c in df.columns],
-                    (F.col("_off") + F.col("_rn")).cast("long").alias(id_name))
+    offsets = inner_off.join(F.broadcast(outer_off), ["_sm_ok", "_sm_on"]).select(
+        *eq, (F.col("_oo") + F.col("_io")).alias("_off"))
+    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*eq).orderBy(*keys)))
+    j = numbered.join(offsets.hint("shuffle_merge"), eq)
+    return j.select(*df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(id_name))
 
 
 def window_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str) -> DataFrame:
