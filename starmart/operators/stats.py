@@ -1,44 +1,33 @@
-"""Exact order statistics per group.
+"""Exact order statistics per group that stay balanced when one group is huge.
 
-Values are first counted per (group, value) with map-side partial
-aggregation, so repeated values collapse before any shuffle. A running sum of
-those counts inside each group then finds the element at a given rank.
+Rows are numbered globally in (group, value) order with range partitioning,
+which splits a hot group over many tasks by value. Each group's first number
+and size give the number of the row at the wanted rank, and that row is
+fetched by an equality join on the (unique) number, so no task ever holds a
+whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import dense_row_ids
+
 
 def lower_median(df: DataFrame, group_cols: Sequence[str], value: str | Column,
                  out: str) -> DataFrame:
     """One row per group with ``out`` = element floor((n-1)/2) of the sorted values.
 
-    NULL values are ignored; groups with no non-NULL value are absent.
+    NULL values are ignored; groups with no non-NULL value are absent. NULL
+    group keys form a group of their own.
     """
     value_col = F.col(value) if isinstance(value, str) else value
-    counted = (df.select(*group_cols, value_col.alias("_v"))
-               .where(F.col("_v").isNotNull())
-               .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        *group_cols, "_v", "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(by_group).alias("_n"),
-    )
-    target = F.floor((F.col("_n") - 1) / 2)
-    picked = ranked.where((F.col("_cum") - F.col("_c") <= target) & (target < F.col("_cum")))
+    rows = df.select(*group_cols, value_col.alias("_v")).where(F.col("_v").isNotNull())
+    numbered = dense_row_ids(rows, [*group_cols, "_v"], "_gid")
+    stats = numbered.groupBy(*group_cols).agg(
+        (F.min("_gid") + F.floor((F.count(F.lit(1)) - 1) / 2)).alias("_target"))
+    picked = numbered.join(stats.select("_target"), numbered["_gid"] == stats["_target"])
     return picked.select(*group_cols, F.col("_v").alias(out))
-
-
-def null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on group keys where NULL matches NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond).select(left["*"], *[right[c] for c in right.columns if c not in keys])

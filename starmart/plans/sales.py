@@ -368,10 +368,11 @@ def price_anomalies(ventas: DataFrame, threshold: float = 5.0) -> DataFrame:
     rows = _unit_price_rows(ventas)
     keys = ["sku", "month"]
     med = lower_median(rows, keys, "unit_price", "median_price")
-    with_med = rows.join(med, keys)
+    # One median per (SKU, month): bounded by catalogue and calendar, checked before broadcast.
+    with_med = rows.join(broadcast_if_small(med), keys)
     with_med = with_med.withColumn("_dev", F.abs(F.col("unit_price") - F.col("median_price")))
     mad = lower_median(with_med, keys, "_dev", "mad")
-    out = with_med.join(mad, keys).where(
+    out = with_med.join(broadcast_if_small(mad), keys).where(
         (F.col("mad") > 0) & (F.col("_dev") > threshold * F.col("mad")))
     return out.select("archivo", "sucursal", "cliente", "fecha_cierre", "sku", "venta_unidades",
                       "venta_importe", "unit_price", "median_price", "mad")
