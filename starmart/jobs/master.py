@@ -55,3 +55,8 @@ def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return MS.customer_entity_resolution(tables.maestro(spark, root))
 
 Warehouse
+
+
+def debt_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Master lines whose overdue debt crosses the default limit."""
+    return MS.debt_alerts(tables.maestro(spark, root))

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.keys import dense_row_ids
 
 DEFAULT_BUCKETS = 64
@@ -55,5 +56,8 @@ def rank_counts(df: DataFrame, value: str, out: str, descending: bool = False) -
     ordered = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
     numbered = dense_row_ids(df, [ordered], "_pos")
     firsts = numbered.groupBy(value).agg((F.min("_pos") - 1).alias(out))
+    # Few distinct values (where one value is easily hot) are broadcast; with many,
+    # the shuffle join relies on adaptive skew splitting of the numbered side.
+    firsts = broadcast_if_small(firsts)
     return numbered.join(firsts, numbered[value].eqNullSafe(firsts[value])).select(
         numbered["*"], firsts[out]).drop("_pos")
