@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,17 +65,17 @@ class Warehouse:
     def stage(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` ('layer.table') of this run; return it read back.
 
-        The row count is observed during the write itself, so no second pass
-        over the data is needed for the load report.
+        The row count comes from the written Parquet files, whose footers hold
+        it, so counting needs no second pass over the data.
         """
-        obs = Observation(f"rows_{name.replace('.', '_')}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out = df
         if sort_by:
-            observed = observed.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
+            out = out.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
         path = self._path(name)
-        observed.write.mode("errorifexists").parquet(path)
-        self._staged[name] = (path, int(obs.get["rows"]))
-        return self.spark.read.parquet(path)
+        out.write.mode("errorifexists").parquet(path)
+        written = self.spark.read.parquet(path)
+        self._staged[name] = (path, written.count())
+        return written
 
     def staged_count(self, name: str) -> int:
         return self._staged[name][1]
