@@ -72,3 +72,20 @@ def test_nested_ids_match_global_window(spark):
     want = sorted((tuple(r) for r in window_row_ids(df, order, "id").select("id", *order)
                    .collect()), key=lambda t: t[0])
     assert got == want
+
+
+def test_lower_median_matches_brute_force_with_a_hot_group(spark):
+    from starmart.operators.stats import lower_median
+
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, 1.5, 2.0, 3.25, 7.0, 7.0, 9.5]))
+            for _ in range(2000)]
+    rows += [("hot", float(i % 17)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(r[1] for r in rows if r[0] == g and r[1] is not None)
+        if vals:
+            want[g] = vals[(len(vals) - 1) // 2]
+    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
+    assert got == want
