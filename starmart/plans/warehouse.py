@@ -54,3 +54,28 @@ def stage_marts(wh: Warehouse, t: dict[str, DataFrame], first=M.WINDOW_FIRST,
         t["dwh.dim_producto"], t["dwh.dim_fecha"], first, last, week_first, week_last),
         sort_by=M.MARKETING_ORDER)
     return out
+
+
+def _count_sql(items: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+             for name, sql in items]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _dwh_items() -> list[tuple[str, str]]:
+    return [("dwh.dim_sucursal", D.DIM_SUCURSAL_SQL), ("dwh.dim_cliente", D.DIM_CLIENTE_SQL),
+            ("dwh.dim_producto", D.DIM_PRODUCTO_SQL),
+            ("dwh.dim_distribuidor", D.DIM_DISTRIBUIDOR_SQL),
+            ("dwh.dim_fecha", D.DIM_FECHA_SQL), ("dwh.fact_ventas", FX.FACT_VENTAS_SQL),
+            ("dwh.fact_stock", FX.FACT_STOCK_SQL)]
+
+
+def _dm_items() -> list[tuple[str, str]]:
+    return [("dm.finanzas", M.DM_FINANZAS_SQL), ("dm.logistica", M.DM_LOGISTICA_SQL),
+            ("dm.marketing", M.DM_MARKETING_SQL)]
+
+
+# Reference SQL (DuckDB, feeds registered as views): rows each rebuild writes per table.
+BUILD_DWH_SQL = _count_sql(_dwh_items())
+BUILD_MARTS_SQL = _count_sql(_dm_items())
+BUILD_WAREHOUSE_FROM_RAW_SQL = _count_sql(_dwh_items() + _dm_items())

@@ -324,3 +324,20 @@ def landing_arrival_delay(landing: DataFrame, late_hours: float = 36.0) -> DataF
     return rows.select("ruta", distributor_from_path(F.col("ruta")).alias("distribuidor"),
                        "file_date", "recibido", hours.alias("delay_hours"),
                        (hours > late_hours).alias("late"))
+
+
+# Reference SQL (DuckDB, landing_files registered as a view).
+LANDING_ARRIVAL_DELAY_SQL = """
+WITH f AS (
+  SELECT ruta, recibido,
+         try_strptime(NULLIF(regexp_extract(
+           ruta, '(Maestro_|Venta_Clientes_|StockPeriodo_)[^/]*?([0-9]{8})', 2), ''),
+           '%Y%m%d')::DATE AS file_date
+  FROM landing_files)
+SELECT ruta, CAST(NULLIF(regexp_extract(ruta, '(^|/)distribuidor_([0-9]+)/', 2), '') AS BIGINT)
+         AS distribuidor,
+       file_date, recibido,
+       (epoch_us(recibido) - epoch_us(CAST(file_date AS TIMESTAMP))) / 3.6e9 AS delay_hours,
+       (epoch_us(recibido) - epoch_us(CAST(file_date AS TIMESTAMP))) / 3.6e9 > 36 AS late
+FROM f WHERE file_date IS NOT NULL
+"""
