@@ -62,17 +62,24 @@ class Warehouse:
         layer, table = name.split(".", 1)
         return f"{self.root}/{layer}/{table}/run={self.run_id}"
 
-    def stage(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+    def stage(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
+              partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` ('layer.table') of this run; return it read back.
 
-        The row count comes from the written Parquet files, whose footers hold
-        it, so counting needs no second pass over the data.
+        ``partition_by`` (for example ``["fecha_cierre"]`` on a large fact) lets
+        readers prune whole folders by date; it is opt-in because on small
+        data it only makes many tiny files. The row count comes from the
+        written Parquet files, whose footers hold it, so counting needs no
+        second pass over the data.
         """
         out = df
         if sort_by:
             out = out.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
         path = self._path(name)
-        out.write.mode("errorifexists").parquet(path)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         written = self.spark.read.parquet(path)
         self._staged[name] = (path, written.count())
         return written

@@ -44,3 +44,18 @@ def test_rerun_gives_identical_star_schema(spark, scratch_dir):
         t = stage_star_schema(wh, maestro.repartition(3 - i), ventas.repartition(2 + i), stock)
         runs.append({k: sorted(map(tuple, v.collect()), key=repr) for k, v in t.items()})
     assert runs[0] == runs[1]
+
+
+def test_partitioned_table_prunes_by_date(spark, scratch_dir):
+    import datetime as dt
+
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    df = spark.createDataFrame([(dt.date(2025, 1, d % 5 + 1), d) for d in range(50)],
+                               "fecha_cierre date, v long")
+    out = wh.stage("dwh.f", df, partition_by=["fecha_cierre"])
+    assert wh.staged_count("dwh.f") == 50
+    one_day = out.where(F.col("fecha_cierre") == dt.date(2025, 1, 2))
+    assert one_day.count() == 10
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        one_day._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(fecha_cierre" in plan
