@@ -127,7 +127,7 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     maestro, stock = tables.maestro(spark, root), tables.stock(spark, root)
     suc = D.dim_sucursal(maestro)
     return M.dm_logistica(FX.fact_stock(stock, suc), suc, D.dim_distribuidor(suc),
-                          D.dim_producto(stock), first="0001-01-01", last="9999-12-31")
+                          D.dim_producto(stock), first=None, last=None)
 
 
 def union_distinct(spark: SparkSession, root: str) -> DataFrame:

@@ -39,9 +39,12 @@ def dm_logistica(fact_stock: DataFrame, dim_sucursal: DataFrame, dim_distribuido
 
     Inner joins drop unknown outlets, distributors and SKUs; a count matching P
     product rows appears P times. The date filter is applied to the stored fact
-    before any join, so it reaches the Parquet scan.
+    before any join, so it reaches the Parquet scan; with no dates, every count
+    is joined.
     """
-    facts = fact_stock.where(F.col("fecha_cierre").between(date_lit(first), date_lit(last)))
+    facts = fact_stock
+    if first is not None and last is not None:
+        facts = facts.where(F.col("fecha_cierre").between(date_lit(first), date_lit(last)))
     suc = dim_sucursal.select("sucursal_id", "provincia", "ciudad")
     dist = broadcast_if_small(
         dim_distribuidor.select("distribuidor", "filtro_distribuidor", "filtro_provincia"))
