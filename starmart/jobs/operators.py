@@ -110,6 +110,7 @@ def week_range_filter(spark: SparkSession, root: str) -> DataFrame:
     """Sales in the reporting dates whose ISO week is in the reporting weeks."""
     v = tables.ventas(spark, root)
     fecha = D.dim_fecha(v, tables.stock(spark, root))
+    # One row per calendar date: bounded, so it is broadcast without a check.
     return (v.where(F.col("fecha_cierre").between(date_lit(M.WINDOW_FIRST), date_lit(M.WINDOW_LAST)))
             .join(F.broadcast(fecha.where(F.col("semana").between(M.WEEK_FIRST, M.WEEK_LAST))),
                   "fecha_cierre"))
