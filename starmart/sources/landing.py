@@ -158,15 +158,19 @@ def line_problem(strict: bool = False) -> Column:
 
 
 def _check_files(selected: DataFrame, feed: Feed, strict: bool) -> None:
-    """File-level rules, evaluated before any write: some file matches, headers agree."""
-    per_file = file_records(selected).where(F.col("n_bytes") > 0).select(
-        "ruta", split_fields(F.try_element_at("records", F.lit(1))).alias("_header"))
+    """File-level rules, evaluated before any write: some file matches, headers agree.
+
+    Zero-byte files count as matching (they are skipped when loading) but
+    have no header to check.
+    """
+    per_file = file_records(selected).select(
+        "ruta", "n_bytes", split_fields(F.try_element_at("records", F.lit(1))).alias("_header"))
     expected = F.array(*[F.lit(c) for c in feed.column_names])
+    wrong = (F.col("n_bytes") > 0) & (F.col("_header").isNull() | (F.col("_header") != expected))
     summary = per_file.agg(
         F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("_header").isNull() | (F.col("_header") != expected)).alias("bad"),
-        F.min(F.when(F.col("_header").isNull() | (F.col("_header") != expected),
-                     F.col("ruta"))).alias("first_bad"),
+        F.count_if(wrong).alias("bad"),
+        F.min(F.when(wrong, F.col("ruta"))).alias("first_bad"),
         F.collect_set(distributor_from_path(F.col("ruta"))).alias("dists"),
     ).first()
     if summary["files"] == 0 and not strict:

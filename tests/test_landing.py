@@ -198,3 +198,10 @@ def test_folder_reader_matches_table_loader(spark, scratch_dir):
                                        VENTAS).collect())
     assert rows == want
     assert all(r.archivo.startswith("file:") for r in got.collect())
+
+
+def test_empty_files_match_but_add_no_rows(spark):
+    only_empty = {"data/distribuidor_1/maestro/Maestro_20260101_D0001.csv": ""}
+    lf = spark.createDataFrame([(k, v, RECEIVED) for k, v in only_empty.items()],
+                               "ruta string, contenido string, recibido timestamp")
+    assert L.load_feed(lf, MAESTRO).count() == 0
