@@ -205,3 +205,97 @@ def test_empty_files_match_but_add_no_rows(spark):
     lf = spark.createDataFrame([(k, v, RECEIVED) for k, v in only_empty.items()],
                                "ruta string, contenido string, recibido timestamp")
     assert L.load_feed(lf, MAESTRO).count() == 0
+
+
+def _python_verdict(ruta, text):
+    """Brute-force verdict of one landing file, written independently with Python's csv."""
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    feed = next((f for f in (MAESTRO, VENTAS, STOCK) if f.marker in ruta), None)
+    m = re.search(r"(?:^|/)distribuidor_([0-9]+)/", ruta)
+    dist = int(m.group(1)) if m else None
+    d = re.search(r"(?:Maestro_|Venta_Clientes_|StockPeriodo_)[^/]*?([0-9]{8})", ruta)
+    try:
+        fdate = dt.datetime.strptime(d.group(1), "%Y%m%d").date() if d else None
+    except ValueError:
+        fdate = None
+    recs = python_records(text)
+    data_lines = max(len(recs) - 1, 0)
+
+    def ok(v, t):
+        if v is None:
+            return True
+        name = type(t).__name__
+        if name == "LongType":
+            return bool(re.fullmatch(r"[+-]?[0-9]+", v)) and -2**63 <= int(v) < 2**63
+        if name == "DoubleType":
+            return bool(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v))
+        if name == "DateType":
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+                return False
+            try:
+                dt.date.fromisoformat(v)
+                return True
+            except ValueError:
+                return False
+        if name == "DecimalType":
+            if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", v):
+                return False
+            try:
+                return abs(Decimal(v).quantize(Decimal("0.01"))) < Decimal(10) ** 16
+            except InvalidOperation:
+                return False
+        return True
+
+    if feed is None:
+        return (None, dist, fdate, data_lines, None, "ignored", "no_feed")
+    if text == "":
+        return (feed.name, dist, fdate, 0, 0, "empty", "no_rows")
+    if recs[0] != feed.column_names:
+        return (feed.name, dist, fdate, data_lines, None, "rejected", "header")
+    bad = sum(1 for r in recs[1:] if len(r) > len(feed.columns)
+              or not all(ok(v, t) for v, (_, t) in zip(r, feed.columns)))
+    if bad:
+        return (feed.name, dist, fdate, data_lines, bad, "rejected", "bad_lines")
+    if data_lines == 0:
+        return (feed.name, dist, fdate, 0, 0, "empty", "no_rows")
+    return (feed.name, dist, fdate, data_lines, 0, "accepted", None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_verdicts_match_brute_force(spark, data_dir, folder):
+    lf = tables.landing_files(spark, f"{data_dir}/{folder}")
+    got = {r.ruta: tuple(r)[1:] for r in L.validate_landing_files(lf).collect()}
+    want = {r.ruta: _python_verdict(r.ruta, r.contenido) for r in lf.collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_brute_force(spark, data_dir, folder):
+    lf = tables.landing_files(spark, f"{data_dir}/{folder}")
+    got = set()
+    for feed in (MAESTRO, VENTAS, STOCK):
+        _, bad = L.feed_good_and_bad(lf, feed)
+        got |= {(r.ruta, r.feed, r.record_no, r.reason) for r in bad.collect()}
+    want = set()
+    for r in lf.collect():
+        verdict = _python_verdict(r.ruta, r.contenido)
+        feed = next((f for f in (MAESTRO, VENTAS, STOCK) if f.marker in r.ruta), None)
+        if feed is None or r.contenido == "":
+            continue
+        recs = python_records(r.contenido)
+        for i, rec in enumerate(recs[1:], 1):
+            if verdict[5:] == ("rejected", "header"):
+                want.add((r.ruta, feed.name, i, "header"))
+            elif len(rec) > len(feed.columns):
+                want.add((r.ruta, feed.name, i, "extra_fields"))
+            elif _python_verdict(r.ruta, feed.header + "\n" + recs_text(rec))[4]:
+                want.add((r.ruta, feed.name, i, "bad_value"))
+    assert got == want
+
+
+def recs_text(rec):
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\n").writerow(["" if v is None else v for v in rec])
+    return out.getvalue()
