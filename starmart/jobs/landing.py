@@ -117,9 +117,6 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-APPLIED_COLUMNS = ["ruta", "feed", "content_hash", "lines", "recibido"]
-
-
 def merge_landing_batch(landing: DataFrame, loaded: dict[str, DataFrame]) -> tuple[
         dict[str, DataFrame], DataFrame]:
     """New raw tables after upserting the batch's accepted files by path.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starmart.functions.checks import coordinate_status, cuit_check_ok, cuit_digits, cuit_format_ok
 from starmart.functions.paths import file_date_from_path
 from starmart.functions.text import official_province
-from starmart.operators.joins import broadcast_if_small
 from starmart.plans.cleaning import dedup_ventas, maestro_latest_snapshot
 from starmart.schemas import MAESTRO
 from starmart.session import ensure_checkpoint_dir

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_lit, days_between, iso_week, month_start, week_start
+from starmart.functions.dates import date_lit, days_between, month_start, week_start
 from starmart.functions.paths import distributor_from_path, file_date_from_path
 from starmart.functions.text import (
     VISIT_WEEKDAYS,

@@ -92,7 +92,7 @@ def parse_landing_records(landing: DataFrame) -> DataFrame:
 
 # -- typing and checks -------------------------------------------------------
 
-def _typed(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed_value(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, parses) for one text field; NULL text always parses."""
     if isinstance(dtype, T.LongType):
         ok = value.rlike(_BIGINT) & value.try_cast("long").isNotNull()
@@ -135,7 +135,7 @@ def feed_lines(landing: DataFrame, feed: Feed) -> DataFrame:
     expected = F.array(*[F.lit(c) for c in feed.column_names])
     cols, oks = [], []
     for i, (name, dtype) in enumerate(feed.columns):
-        value, ok = _typed(F.try_element_at(fields, F.lit(i + 1)), dtype)
+        value, ok = typed_value(F.try_element_at(fields, F.lit(i + 1)), dtype)
         cols.append(value.alias(name))
         oks.append(ok)
     values_ok = oks[0]
@@ -237,10 +237,6 @@ def landing_file_date(ruta: Column) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-VERDICT_COLUMNS = ["ruta", "feed", "distribuidor", "file_date", "data_lines", "bad_lines",
-                   "status", "reason"]
-
-
 def validate_landing_files(landing: DataFrame) -> DataFrame:
     """A verdict for every landing file: feed, distributor, date, bad lines, accepted or not."""
     files = file_records(landing).select(
@@ -278,9 +274,6 @@ def validate_landing_files(landing: DataFrame) -> DataFrame:
 
 # -- schema detection ---------------------------------------------------------
 
-INFER_ORDER = ["bigint", "double", "date", "string"]
-
-
 def infer_feed_schema(landing: DataFrame) -> DataFrame:
     """Column names and types each feed's files support, as schema detection would see them.
 

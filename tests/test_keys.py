@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from starmart.operators.keys import dense_row_ids, window_row_ids
 from starmart.operators.ranking import rank_counts, top_k_with_ties

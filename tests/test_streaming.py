@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import week_start
 from starmart.jobs import landing as landing_jobs
 from starmart.plans import cleaning
 from starmart.plans import master as MS
