@@ -70,6 +70,7 @@ def route_zones(maestro: DataFrame, zones: int = 8, iterations: int = 15) -> Dat
 
     def assign(c: DataFrame) -> DataFrame:
         d = _haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"))
+        # At most ``zones`` centroids per distributor: a bounded broadcast.
         j = pts.join(F.broadcast(c), "distribuidor").withColumn("_d", d)
         best = j.groupBy("distribuidor", "sucursal", "lat", "lon").agg(
             F.min(F.struct("_d", "zone")).alias("b"))
