@@ -95,3 +95,15 @@ def test_marts(spark):
         ("Tilcara", 1, "Jujuy", Decimal("40.00"), "Yerba", "Jujuy", 36, d(2025, 9, 1), 4),
         ("Charata", 2, "Chaco", Decimal("120.00"), "Arroz", "Chaco", 46, d(2025, 11, 10), 8)],
         key=_null_safe)
+
+
+def test_conformed_products_pick_one_pair_and_never_multiply(spark):
+    from starmart.plans.stock import conformed_products
+
+    maestro, ventas, stock = golden.frames(spark)
+    got = {r.sku: (r.producto, r.unidad, r.variants, r.stock_rows)
+           for r in conformed_products(stock).collect()}
+    # SKU B has two pairs on one row each; the tie goes to the smaller unit text.
+    assert got == {"A": ("Yerba", "kg", 1, 2), "B": ("Arroz", "caja", 2, 2)}
+    joined = ventas.join(conformed_products(stock).select("sku", "producto"), "sku", "left")
+    assert joined.count() == ventas.count()
