@@ -31,6 +31,7 @@ HALVES = 10
 ROWS = 2
 REACH = 16
 AGREEING = 6
+MEETINGS = 2
 _SEEDS = np.random.default_rng(17).integers(1, 2**63, size=2 * HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.array([np.random.default_rng(t).permutation(2 * HALVES * ROWS)[:8] for t in range(HALVES * HALVES)])
 _PLACES = np.random.default_rng(29).integers(1, 2**63, size=WORDS, dtype=np.uint64) | np.uint64(1)
@@ -90,6 +91,7 @@ def _neighbours(batches):
     """Pairs of documents whose rows of one key lie close together; the rows come sorted.
 
     Adjacent rows are always paired, others when their order values mostly agree.
+    A pair counts twice where nearly all of them agree.
     """
     rows = [np.empty(0, np.int64)] * 3
     for batch in batches:
@@ -101,13 +103,14 @@ def _neighbours(batches):
         for distance in range(1, min(REACH, len(key) - 1) + 1):
             at = np.flatnonzero(key[distance:] == key[:-distance]) + distance
             at = at[at >= held]
-            if distance > 1:
-                at = at[(values[at] == values[at - distance]).sum(axis=1) >= AGREEING]
-            found.append(np.stack([doc[at], doc[at - distance]]))
+            agreeing = (values[at] == values[at - distance]).sum(axis=1)
+            for least in (AGREEING if distance > 1 else 0, AGREEING + 1):
+                own = at[agreeing >= least]
+                found.append(np.stack([doc[own], doc[own - distance]]))
         rows = [x[-REACH:] for x in rows]
         if found:
-            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            pairs, times = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*pairs, times)], ["a", "b", "times"])
 
 
 def _sets(batch) -> dict:
@@ -150,7 +153,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = map_batches(filled.select("doc_id", "least").join(firsts, "doc_id", "left_semi"), _table_rows,
                        "key long, place long, doc_id long")
     pairs = (rows.repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
-             .mapInArrow(_neighbours, "a long, b long").distinct().checkpoint())
+             .mapInArrow(_neighbours, "a long, b long, times long")
+             .groupBy("a", "b").agg(F.sum("times").alias("times")).where(F.col("times") >= MEETINGS).select("a", "b").checkpoint())
 
     first_pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _linked(docs, first_pairs).checkpoint()
