@@ -29,7 +29,7 @@ from starmart.session import ensure_checkpoint_dir
 WORDS = 5
 HALVES = 10
 ROWS = 2
-REACH = 16
+REACH = 8
 AGREEING = 6
 MEETINGS = 2
 _SEEDS = np.random.default_rng(17).integers(1, 2**63, size=2 * HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
