@@ -12,9 +12,11 @@ from starmart.llm.byte_bpe import encode_and_decode
 from starmart.llm.labelled import held_out
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
+from starmart.llm.page_text import main_text
 from starmart.llm.quality_model import fit_quality_model, score_quality
 from starmart.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from starmart.llm.token_files import read_token_files, write_token_files
+from starmart.llm.weighted_fingerprints import compare_with_edits
 from starmart.session import ensure_checkpoint_dir
 
 
@@ -60,3 +62,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return pack_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), end_id=0)
+
+
+def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint all documents and an edited copy of each, with their likeness."""
+    return compare_with_edits(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return main_text(_table(spark, folder, "pages"))
