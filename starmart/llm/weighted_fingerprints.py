@@ -97,7 +97,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), "start"))
     versions = both.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("version")),
-        F.struct(F.lit(True), F.col("edited")))).alias("v")).select("doc_id", "v.*")
+        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("version")))).alias("v")).select("doc_id", "v.*")
     of = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint")))
     marks = (fingerprints(versions, ["doc_id", "is_edited"], "version").groupBy("doc_id")
              .agg(of(False).alias("fingerprint"), of(True).alias("edited_fingerprint")))
