@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import encode_and_decode
 from starmart.llm.labelled import held_out
+from starmart.llm.masked_lm import score_texts
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.page_text import main_text
@@ -72,3 +73,8 @@ def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all pages."""
     return main_text(_table(spark, folder, "pages"))
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by how well their words follow from both sides."""
+    return score_texts(_table(spark, folder, "documents"))
