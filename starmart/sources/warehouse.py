@@ -88,7 +88,10 @@ class Warehouse:
         return self._staged[name][1]
 
     def publish(self, names: list[str] | None = None) -> None:
-        """Commit the staged tables (all, or ``names``) so that readers see them."""
+        """Commit the staged tables (all, or ``names``) so that readers see them.
+
+        Every call is a commit of its own, so one run can publish in steps.
+        """
         names = list(self._staged) if names is None else names
         if not names:
             return
@@ -96,7 +99,7 @@ class Warehouse:
         rows = [(n, self._staged[n][0], self._staged[n][1], stamp) for n in names]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_commits/run={self.run_id}")
+            f"{self.root}/_commits/run={new_run_id()}")
         for n in names:
             register_view(self.spark, n, self._staged[n][0])
 
