@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from starmart.functions.checks import coordinate_status, cuit_check_ok, cuit_digits, cuit_format_ok
 from starmart.functions.paths import file_date_from_path
 from starmart.functions.text import official_province
+from starmart.operators.components import connected_components
 from starmart.plans.cleaning import dedup_ventas, maestro_latest_snapshot
 from starmart.schemas import MAESTRO
-from starmart.session import ensure_checkpoint_dir
 
 TRACKED = ["distribuidor", "provincia", "ciudad", "telefono", "fecha_baja", "deuda_vencida"]
 
@@ -173,36 +173,21 @@ def _link_keys(maestro: DataFrame) -> DataFrame:
     return by_cuit.unionByName(by_phone).distinct()
 
 
-def customer_entity_resolution(maestro: DataFrame, max_rounds: int = 50) -> DataFrame:
+def customer_entity_resolution(maestro: DataFrame) -> DataFrame:
     """Group customer codes of one firm, linked transitively by tax id or phone.
 
-    Connected components by min-label propagation over the bipartite
-    (customer, key) graph: each round, every key takes the smallest label of
-    its customers and every customer the smallest label of its keys. Both steps
-    are partial aggregates, so a key shared by a third of all customers is
-    combined map-side. Lineage is cut with a reliable checkpoint each round,
-    and the loop stops when no label changes.
+    Each code is linked to the smallest code with the same key (a partial
+    aggregate and a join), and the groups are the connected components of these
+    links, however long their chains are.
     """
-    ensure_checkpoint_dir(maestro.sparkSession)
+    keys = _link_keys(maestro)
+    smallest = keys.groupBy("key").agg(F.min("cliente").alias("_first"))
+    groups = connected_components(keys.join(smallest, "key"), "cliente", "_first")
     nodes = maestro.where(F.col("cliente").isNotNull()).select("cliente").distinct()
-    edges = _link_keys(maestro).checkpoint(eager=True)
-    labels = nodes.select("cliente", F.col("cliente").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "cliente").groupBy("key").agg(F.min("label").alias("_kl"))
-        via_keys = edges.join(key_min, "key").groupBy("cliente").agg(F.min("_kl").alias("_nl"))
-        updated = (labels.join(via_keys, "cliente", "left")
-                   .select("cliente", F.least("label", F.coalesce("_nl", "label")).alias("label"),
-                           (F.col("_nl") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("cliente", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"customer components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "cliente", F.col("label").alias("entity_id"), "component_size")
+    labels = (nodes.join(groups, nodes["cliente"] == groups["node"], "left")
+              .select("cliente", F.coalesce("component", "cliente").alias("entity_id")).checkpoint())
+    sizes = labels.groupBy("entity_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "entity_id").select("cliente", "entity_id", "component_size")
 
 
 # Reference SQL (DuckDB, feeds registered as views).
