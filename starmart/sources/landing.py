@@ -126,12 +126,14 @@ def feed_lines(landing: DataFrame, feed: Feed) -> DataFrame:
     Columns: the feed's columns, ``archivo`` (= ruta), ``record_no`` (from 1),
     ``raw_text``, ``header_ok``, ``n_fields``, ``n_header``, ``values_ok``.
     """
-    per_file = file_records(landing).where(F.size("records") > 0)
-    header = split_fields(F.try_element_at("records", F.lit(1)))
-    with_header = per_file.select(
-        "ruta", header.alias("_header"),
-        F.posexplode("records").alias("record_no", "raw_text")).where(F.col("record_no") > 0)
-    fields = split_fields(F.col("raw_text"))
+    # The header is a column before the records are exploded: otherwise every
+    # line would carry all records of its file. Fields are split once per line.
+    per_file = file_records(landing).where(F.size("records") > 0).select(
+        "ruta", split_fields(F.try_element_at("records", F.lit(1))).alias("_header"), "records")
+    with_header = (per_file.select("ruta", "_header", F.posexplode("records").alias("record_no", "raw_text"))
+                   .where(F.col("record_no") > 0)
+                   .withColumn("_fields", split_fields(F.col("raw_text"))))
+    fields = F.col("_fields")
     expected = F.array(*[F.lit(c) for c in feed.column_names])
     cols, oks = [], []
     for i, (name, dtype) in enumerate(feed.columns):
@@ -316,8 +318,9 @@ def landing_arrival_delay(landing: DataFrame, late_hours: float = 36.0) -> DataF
     fd = landing_file_date(F.col("ruta"))
     rows = landing.select("ruta", "recibido", fd.alias("file_date")).where(
         F.col("file_date").isNotNull())
-    start = F.to_timestamp(F.col("file_date"))
-    hours = (F.unix_micros("recibido") - F.unix_micros(start)) / 3.6e9
+    # The day starts in UTC, whatever the session's time zone.
+    start = F.unix_date("file_date").cast("long") * 86_400_000_000
+    hours = (F.unix_micros("recibido") - start) / 3.6e9
     return rows.select("ruta", distributor_from_path(F.col("ruta")).alias("distribuidor"),
                        "file_date", "recibido", hours.alias("delay_hours"),
                        (hours > late_hours).alias("late"))
