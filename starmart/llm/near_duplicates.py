@@ -83,24 +83,24 @@ def _table_rows(batch) -> dict:
     least = np.frombuffer(b"".join(batch.column("least").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
     order = np.ascontiguousarray((mixed(least) >> np.uint64(56)).astype(np.uint8)[:, _ORDERS])
     return {"key": _table_keys(least).ravel(), "place": order.view(np.int64).ravel(),
-            "doc_id": np.repeat(batch.column("doc_id").to_numpy(), HALVES * HALVES)}
+            **{c: np.repeat(batch.column(c).to_numpy(), HALVES * HALVES) for c in ("doc_id", "group_id")}}
 
 
 def _neighbours(batches):
-    """Pairs of documents whose rows of one key lie close together; the rows come sorted.
+    """Pairs of documents of different groups whose rows of one key lie close together; the rows come sorted.
 
     Adjacent rows are always paired, others when their order values mostly agree.
     """
-    rows = [np.empty(0, np.int64)] * 3
+    rows = [np.empty(0, np.int64)] * 4
     for batch in batches:
         held = len(rows[0])
-        key, place, doc = rows = [np.concatenate([old, batch.column(c).to_numpy()])
-                                  for old, c in zip(rows, ("key", "place", "doc_id"))]
+        key, place, doc, group = rows = [np.concatenate([old, batch.column(c).to_numpy()])
+                                  for old, c in zip(rows, ("key", "place", "doc_id", "group_id"))]
         values = place.view(np.uint8).reshape(-1, 8)
         found = []
         for distance in range(1, min(REACH, len(key) - 1) + 1):
             at = np.flatnonzero(key[distance:] == key[:-distance]) + distance
-            at = at[at >= held]
+            at = at[(at >= held) & (group[at] != group[at - distance])]
             if distance > 1:
                 at = at[(values[at] == values[at - distance]).sum(axis=1) >= AGREEING]
             found.append(np.stack([doc[at], doc[at - distance]]))
@@ -110,6 +110,13 @@ def _neighbours(batches):
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def _close_pairs(signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents of different ``group_id`` that lie close together in a table; a < b, with repeats."""
+    return (map_batches(signed, _table_rows, "key long, place long, doc_id long, group_id long")
+            .repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
+            .mapInArrow(_neighbours, "a long, b long"))
+
+
 def _sets(batch) -> dict:
     return {"doc_id": batch.column("doc_id"),
             "shingles": [shingle_set(t).view(np.int64) for t in text_bytes(batch.column("text"))]}
@@ -136,8 +143,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingles and are linked with nothing.
 
     Documents with equal sets are one class from the start, so large groups of
-    copies cost no comparisons. The first comparison takes one partner for each
-    class; the second takes every remaining pair that is not connected yet.
+    copies cost no comparisons. The first pass through the tables compares each
+    class with one partner. The second knows the groups found so far and compares
+    every pair of different groups, so a large group of near copies is not
+    compared, or even listed, pair by pair.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -146,19 +155,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     members = signed.join(classes, "digest", "left").select("doc_id", "n_shingles", "first_id").checkpoint()
 
-    firsts = members.where("doc_id = first_id").select("doc_id")
-    rows = map_batches(filled.select("doc_id", "least").join(firsts, "doc_id", "left_semi"), _table_rows,
-                       "key long, place long, doc_id long")
-    pairs = (rows.repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
-             .mapInArrow(_neighbours, "a long, b long").distinct().checkpoint())
-
-    first_pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    firsts = filled.select("doc_id", "least").join(members.where("doc_id = first_id"), "doc_id", "left_semi")
+    first_pairs = (_close_pairs(firsts.withColumn("group_id", F.col("doc_id")))
+                   .groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint())
     links = _linked(docs, first_pairs).checkpoint()
-    groups = connected_components(links, "a", "b").checkpoint()
-    group_of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    apart = (pairs.join(first_pairs, ["a", "b"], "left_anti")
-             .join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-             .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").checkpoint())
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+    grouped = firsts.join(groups, "doc_id", "left").select(
+        "doc_id", "least", F.coalesce("component", "doc_id").alias("group_id"))
+    apart = _close_pairs(grouped).distinct().join(first_pairs, ["a", "b"], "left_anti").checkpoint()
     links = links.unionAll(_linked(docs, apart)).checkpoint()
     groups = connected_components(links, "a", "b")
 
