@@ -22,12 +22,18 @@ from starmart.sources.warehouse import Warehouse
 
 
 def landing_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Landing files whose path contains a feed marker, at any depth and extension."""
+    """Landing files whose path contains a feed marker, at any depth and extension.
+
+    A batch without any such file is an error.
+    """
     lf = tables.landing_files(spark, root)
     parts = [L.select_feed_files(lf, f).select(F.lit(f.name).alias("feed"), "ruta",
                                                F.octet_length("contenido").alias("n_bytes"))
              for f in FEEDS.values()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    found = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    if found.isEmpty():
+        raise L.LandingError("no landing file belongs to a feed")
+    return found
 
 
 def landing_glob_scan(spark: SparkSession, root: str) -> DataFrame:

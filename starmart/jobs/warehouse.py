@@ -131,10 +131,8 @@ def build_dm_marketing(spark: SparkSession, root: str, first=M.WINDOW_FIRST,
     prod = wh.stage("dwh.dim_producto", D.dim_producto(stock))
     dist = wh.stage("dwh.dim_distribuidor", D.dim_distribuidor(suc))
     fecha = wh.stage("dwh.dim_fecha", D.dim_fecha(ventas, stock))
-    # The mart sums fact rows and never reads venta_id, so the rows are used unnumbered.
-    fv = FX.fact_ventas_rows(ventas, suc, cli, prod)
-    out = wh.stage("dm.marketing", M.dm_marketing(fv, cli, dist, prod, fecha, first, last,
-                                                 week_first, week_last),
+    out = wh.stage("dm.marketing", M.dm_marketing_from_sales(ventas, suc, cli, dist, prod, fecha, first,
+                                                            last, week_first, week_last),
                    sort_by=M.MARKETING_ORDER)
     wh.publish()
     return out

@@ -9,21 +9,19 @@ top k can reach rank k among the survivors. The first stage splits a hot group
 over ``buckets`` tasks; the second sees at most ``buckets * k`` rows (plus
 ties) per group.
 
-``rank_counts`` gives, for every row, how many rows have a strictly smaller
-(or larger) value, using dense global numbering instead of a single-task
-window.
+``value_positions`` and ``rank_counts`` work on counted values, so rows that
+share a value are never sorted or gathered one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small
-from starmart.operators.keys import dense_row_ids
-
 DEFAULT_BUCKETS = 64
 
 
@@ -46,18 +44,35 @@ def top_k_with_ties(df: DataFrame, group_cols: Sequence[str], value: str, k: int
     return ranked.where(F.col(rank_name) <= k)
 
 
-def rank_counts(df: DataFrame, value: str, out: str, descending: bool = False) -> DataFrame:
-    """Add ``out``: the number of rows whose ``value`` is strictly smaller (or larger).
+def value_positions(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct ``value``: its ``rows``, the rows ``before`` it and the group's ``total``.
 
-    Rows are numbered 1..N in value order; equal values get consecutive
-    numbers, so the smallest number among equal values, minus one, counts the
-    rows before them. The per-value minimum is an ordinary aggregate joined back.
+    Rows are counted per value before anything is sorted, so a value that a
+    third of all rows share costs one row. Values then fall into bands of about
+    0.4 percent width: the bands of a group are summed in order, and so are the
+    values of a band, which keeps every sorted run short. ``value`` is numeric;
+    NULL comes before all others.
     """
-    ordered = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    numbered = dense_row_ids(df, [ordered], "_pos")
-    firsts = numbered.groupBy(value).agg((F.min("_pos") - 1).alias(out))
-    # Few distinct values (where one value is easily hot) are broadcast; with many,
-    # the shuffle join relies on adaptive skew splitting of the numbered side.
-    firsts = broadcast_if_small(firsts)
-    return numbered.join(firsts, numbered[value].eqNullSafe(firsts[value])).select(
-        numbered["*"], firsts[out]).drop("_pos")
+    number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
+    counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("rows")).withColumn("_band", band)
+    keys = [*group_cols, "_band"]
+    bands = counted.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("rows").alias("_in_band"))
+    group = Window.partitionBy(*[f"_of_{k}" for k in group_cols])
+    running = group.orderBy(F.col("_of__band").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    bands = bands.select("*", (F.sum("_in_band").over(running) - F.col("_in_band")).alias("_below"),
+                         F.sum("_in_band").over(group).alias("total"))
+    inside = (Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return (counted.withColumn("_upto", F.sum("rows").over(inside)).join(bands, same)
+            .select(*group_cols, value, "rows", (F.col("_below") + F.col("_upto") - F.col("rows")).alias("before"),
+                    "total"))
+
+
+def rank_counts(df: DataFrame, value: str, out: str, descending: bool = False,
+                among: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the number of rows of ``among`` (default: ``df``) with a strictly smaller (or larger) ``value``."""
+    positions = value_positions(df if among is None else among, [], value)
+    count = F.col("total") - F.col("before") - F.col("rows") if descending else F.col("before")
+    counts = positions.select(F.col(value).alias("_value"), count.alias(out))
+    return df.join(counts, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")

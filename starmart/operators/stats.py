@@ -1,11 +1,4 @@
-"""Exact order statistics per group that stay balanced when one group is huge.
-
-Rows are numbered globally in (group, value) order with range partitioning,
-which splits a hot group over many tasks by value. Each group's first number
-and size give the number of the row at the wanted rank, and that row is
-fetched by an equality join on the (unique) number, so no task ever holds a
-whole group.
-"""
+"""Exact order statistics per group that stay balanced when one group or value is huge."""
 
 from __future__ import annotations
 
@@ -14,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import dense_row_ids
+from starmart.operators.ranking import value_positions
 
 
 def lower_median(df: DataFrame, group_cols: Sequence[str], value: str | Column,
@@ -26,8 +19,7 @@ def lower_median(df: DataFrame, group_cols: Sequence[str], value: str | Column,
     """
     value_col = F.col(value) if isinstance(value, str) else value
     rows = df.select(*group_cols, value_col.alias("_v")).where(F.col("_v").isNotNull())
-    numbered = dense_row_ids(rows, [*group_cols, "_v"], "_gid")
-    stats = numbered.groupBy(*group_cols).agg(
-        (F.min("_gid") + F.floor((F.count(F.lit(1)) - 1) / 2)).alias("_target"))
-    picked = numbered.join(stats.select("_target"), numbered["_gid"] == stats["_target"])
-    return picked.select(*group_cols, F.col("_v").alias(out))
+    middle = F.floor((F.col("total") - 1) / 2)
+    return (value_positions(rows, group_cols, "_v")
+            .where((F.col("before") <= middle) & (middle < F.col("before") + F.col("rows")))
+            .select(*group_cols, F.col("_v").alias(out)))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small
 from starmart.operators.keys import dense_row_ids_nested
 from starmart.schemas import FACT_STOCK_COLUMNS, FACT_VENTAS_COLUMNS
 
@@ -33,10 +32,7 @@ def fact_ventas_rows(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: Da
     )
     suc = dim_sucursal.select(F.col("sucursal").alias("_s_key"), "sucursal_id")
     cli = dim_cliente.select(F.col("cliente").alias("_c_key"), "cliente_id", "distribuidor")
-    # Products are bounded by the catalogue, so they are usually broadcast.
-    prod = broadcast_if_small(
-        dim_producto.select(F.col("sku").alias("_p_key")).where(F.col("_p_key").isNotNull())
-    )
+    prod = dim_producto.select(F.col("sku").alias("_p_key")).where(F.col("_p_key").isNotNull())
     joined = (
         v.join(suc, F.col("_suc") == F.col("_s_key"), "left")
         .join(cli, F.col("_cli") == F.col("_c_key"), "left")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_lit
-from starmart.operators.joins import broadcast_if_small
 from starmart.schemas import FINANZAS_COLUMNS, LOGISTICA_COLUMNS, MARKETING_COLUMNS
 
 # Default reporting window of the logistics and marketing marts.
@@ -25,7 +24,7 @@ def dm_finanzas(dim_cliente: DataFrame, dim_distribuidor: DataFrame) -> DataFram
     Province and city are the customer's; rows are not deduplicated, and zero
     or negative debts and closed accounts stay.
     """
-    dist = broadcast_if_small(dim_distribuidor.select("distribuidor", "filtro_distribuidor"))
+    dist = dim_distribuidor.select("distribuidor", "filtro_distribuidor")
     joined = dim_cliente.join(dist, "distribuidor", "inner")
     return joined.select(
         "ciudad", "cliente_id", "cuit", "deuda_vencida", "distribuidor", "filtro_distribuidor",
@@ -46,9 +45,9 @@ def dm_logistica(fact_stock: DataFrame, dim_sucursal: DataFrame, dim_distribuido
     if first is not None and last is not None:
         facts = facts.where(F.col("fecha_cierre").between(date_lit(first), date_lit(last)))
     suc = dim_sucursal.select("sucursal_id", "provincia", "ciudad")
-    dist = broadcast_if_small(
+    dist = (
         dim_distribuidor.select("distribuidor", "filtro_distribuidor", "filtro_provincia"))
-    prod = broadcast_if_small(dim_producto.select("sku", "producto", "unidad"))
+    prod = dim_producto.select("sku", "producto", "unidad")
     joined = (facts.join(suc, "sucursal_id", "inner")
               .join(dist, "distribuidor", "inner")
               .join(prod, "sku", "inner"))
@@ -71,14 +70,44 @@ def dm_marketing(fact_ventas: DataFrame, dim_cliente: DataFrame, dim_distribuido
              .groupBy("cliente_id", "distribuidor", "sku", "fecha_cierre")
              .agg(F.sum("venta_importe").alias("_imp"), F.sum("venta_unidades").alias("_uni")))
     cli = dim_cliente.select("cliente_id", "provincia", "ciudad")
-    dist = broadcast_if_small(
+    return _weekly_totals(facts.join(cli, "cliente_id"), dim_distribuidor, dim_producto, dim_fecha,
+                          week_first, week_last)
+
+
+def dm_marketing_from_sales(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFrame,
+                            dim_distribuidor: DataFrame, dim_producto: DataFrame, dim_fecha: DataFrame,
+                            first=WINDOW_FIRST, last=WINDOW_LAST, week_first: int = WEEK_FIRST,
+                            week_last: int = WEEK_LAST) -> DataFrame:
+    """The marketing mart straight from the sales lines, equal to ``dm_marketing`` over their fact.
+
+    The fact repeats a sale for every matching outlet, customer and product
+    row. Here sales are summed first, and the sums are multiplied by the number
+    of matching rows, so the repeated lines never exist.
+    """
+    sums = (ventas
+            .where(F.col("fecha_cierre").between(date_lit(first), date_lit(last)))
+            .groupBy("sucursal", "cliente", "sku", "fecha_cierre")
+            .agg(F.sum("venta_importe").alias("_imp"), F.sum("venta_unidades").alias("_uni")))
+    outlets = dim_sucursal.groupBy("sucursal").agg(F.count(F.lit(1)).alias("_outlets"))
+    customers = dim_cliente.groupBy("cliente", "provincia", "ciudad", "distribuidor").agg(
+        F.count(F.lit(1)).alias("_customers"))
+    products = dim_producto.groupBy("sku").agg(F.count(F.lit(1)).alias("_products"))
+    copies = F.coalesce("_outlets", F.lit(1)) * F.col("_customers") * F.col("_products")
+    facts = (sums.join(products, "sku").join(outlets, "sucursal", "left").join(customers, "cliente")
+             .withColumn("_imp", F.col("_imp") * copies).withColumn("_uni", F.col("_uni") * copies))
+    return _weekly_totals(facts, dim_distribuidor, dim_producto, dim_fecha, week_first, week_last)
+
+
+def _weekly_totals(facts: DataFrame, dim_distribuidor: DataFrame, dim_producto: DataFrame,
+                   dim_fecha: DataFrame, week_first: int, week_last: int) -> DataFrame:
+    """Sum facts with a customer's place by week, distributor and product name."""
+    dist = (
         dim_distribuidor.select("distribuidor", "filtro_distribuidor", "filtro_provincia"))
-    prod = broadcast_if_small(dim_producto.select("sku", "producto"))
-    fechas = broadcast_if_small(
+    prod = dim_producto.select("sku", "producto")
+    fechas = (
         dim_fecha.where(F.col("semana").between(week_first, week_last))
         .select("fecha_cierre", "semana", "semana_inicio"))
     joined = (facts.join(fechas, "fecha_cierre", "inner")
-              .join(cli, "cliente_id", "inner")
               .join(dist, "distribuidor", "inner")
               .join(prod, "sku", "inner"))
     keys = ["ciudad", "provincia", "distribuidor", "filtro_distribuidor", "filtro_provincia",

@@ -186,8 +186,10 @@ def churn_features(ventas: DataFrame, maestro: DataFrame, as_of=CHURN_AS_OF,
     days = (dedup_ventas(ventas).where(F.col("fecha_cierre").isNotNull())
             .groupBy("sucursal", "cliente", "fecha_cierre").agg(
                 F.sum("venta_unidades").alias("u"), F.sum("venta_importe").alias("m")))
-    j = acct.join(days, ["sucursal", "cliente"], "left").where(
-        F.col("fecha_cierre").isNull() | (F.col("fecha_cierre") <= F.col("ref")))
+    # The date belongs to the join: an account whose only sales came later keeps its row.
+    a, d = acct.alias("a"), days.alias("d")
+    j = a.join(d, (F.col("a.sucursal") == F.col("d.sucursal")) & (F.col("a.cliente") == F.col("d.cliente"))
+               & (F.col("fecha_cierre") <= F.col("ref")), "left").select("a.*", "fecha_cierre", "u", "m")
     age = F.datediff(F.col("ref"), F.col("fecha_cierre"))
     wk = F.floor(age / 7)
     g = j.groupBy("sucursal", "cliente", "distribuidor", "fecha_alta", "deuda_vencida", "ref",
@@ -228,41 +230,26 @@ def _with_class_weights(df: DataFrame) -> DataFrame:
     return df.withColumn("_w", F.when(F.col("label") == 1, 1 - pos).otherwise(pos))
 
 
-# Weights of the rule-based score used when too few accounts have closed to learn from
-# (standardised features; more recency and debt, less activity mean more risk).
-FALLBACK_WEIGHTS = {"recency_days": 1.0, "active_weeks_12": -0.8, "trend": -0.5, "deuda": 0.4}
-MIN_CLOSURES = 10
-
-
-def _fallback_score(feats: DataFrame) -> DataFrame:
-    stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in FALLBACK_WEIGHTS],
-                      *[F.stddev_pop(c).alias(f"s_{c}") for c in FALLBACK_WEIGHTS]).first()
-    z = sum(w * (F.col(c) - F.lit(stats[f"m_{c}"] or 0.0)) / F.lit(stats[f"s_{c}"] or 1.0)
-            for c, w in FALLBACK_WEIGHTS.items())
-    return feats.withColumn("risk_score", 1 / (1 + F.exp(-z)))
-
-
-def churn_risk_model(ventas: DataFrame, maestro: DataFrame, as_of=CHURN_AS_OF,
-                     min_closures: int = MIN_CLOSURES) -> DataFrame:
+def churn_risk_model(ventas: DataFrame, maestro: DataFrame, as_of=CHURN_AS_OF) -> DataFrame:
     """Risk (0..1) that each open outlet closes its account, with its main drivers.
 
     A logistic regression learns from accounts that closed during the sales
     history, comparing their buying and debt at closing with open accounts
-    today; classes are weighted so rare closures count. With fewer than
-    ``MIN_CLOSURES`` closures to learn from, a fixed rule on the same
-    standardised features scores instead. Open accounts are banded by risk.
+    today; classes are weighted so rare closures count. Open accounts are banded
+    by risk. Without a single closed or open account there is nothing to learn
+    from, and risk and band are NULL.
     """
     feats = churn_features(ventas, maestro, as_of).persist()
-    closures = feats.where(F.col("label") == 1).limit(min_closures).count()
+    classes = feats.select("label").distinct().count()
     open_accts = feats.where(F.col("label") == 0)
-    if closures >= min_closures:
+    if classes == 2:
         model = churn_pipeline().fit(_with_class_weights(feats))
         scored = model.transform(open_accts.withColumn("_w", F.lit(1.0))).withColumn(
             "risk_score", vector_to_array("probability")[1])
     else:
-        scored = _fallback_score(open_accts)
+        scored = open_accts.withColumn("risk_score", F.lit(None).cast("double"))
     band = (F.when(F.col("risk_score") >= 0.7, "high").when(F.col("risk_score") >= 0.4, "medium")
-            .otherwise("low"))
+            .when(F.col("risk_score").isNotNull(), "low"))
     return scored.select("sucursal", "cliente", "distribuidor", "risk_score",
                          band.alias("risk_band"), "recency_days", "active_weeks_12", "trend",
                          "deuda")

@@ -14,10 +14,8 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import date_lit, iso_week
 from starmart.functions.paths import depot_from_path, distributor_from_path, file_date_from_path
-from starmart.operators.joins import broadcast_if_small
 from starmart.plans import dimensions as D
 from starmart.plans import marts as M
-from starmart.plans.facts import fact_ventas_rows
 from starmart.schemas import MAESTRO, STOCK, VENTAS
 
 
@@ -60,7 +58,7 @@ def _key_counts(df: DataFrame, col: str, known: DataFrame) -> DataFrame:
     key, not one per line.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    ks = broadcast_if_small(known.select(F.col(col).alias("_k")).where("_k IS NOT NULL").distinct())
+    ks = known.select(F.col(col).alias("_k")).where("_k IS NOT NULL").distinct()
     return counts.join(ks, counts[col] == ks["_k"], "left").select(
         col, "_n", F.col("_k").isNotNull().alias("_known"))
 
@@ -162,7 +160,7 @@ def split_unmatched_sales(ventas: DataFrame, maestro: DataFrame,
                           stock: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, set-aside rows with the first failing check as ``reason``)."""
     def known(col: str, ref: DataFrame) -> DataFrame:
-        return broadcast_if_small(
+        return (
             ref.where(F.col(col).isNotNull()).select(F.col(col).alias(f"_k_{col}")).distinct())
 
     j = (ventas
@@ -188,10 +186,10 @@ def mart_reconciliation(ventas: DataFrame, maestro: DataFrame, stock: DataFrame,
            .withColumn("semana", iso_week(F.col("fecha_cierre")))
            .where(F.col("semana").between(week_first, week_last))
            .groupBy("semana").agg(F.sum("venta_importe").alias("raw_monto")))
-    suc, cli = D.dim_sucursal(maestro), D.dim_cliente(maestro)
-    prod = D.dim_producto(stock)
-    mart = M.dm_marketing(fact_ventas_rows(ventas, suc, cli, prod), cli, D.dim_distribuidor(suc),
-                          prod, D.dim_fecha(ventas, stock), first, last, week_first, week_last)
+    # The mart needs no ids, so master lines stand in for the numbered outlets and customers.
+    mart = M.dm_marketing_from_sales(
+        ventas, maestro, maestro, D.dim_distribuidor(maestro), D.dim_producto(stock),
+        D.dim_fecha(ventas, stock), first, last, week_first, week_last)
     mart_w = mart.groupBy("semana").agg(F.sum("monto_total").alias("mart_monto"))
     j = raw.join(mart_w, "semana", "full")
     raw_m = F.coalesce(F.col("raw_monto"), F.lit(0)).cast("decimal(28,2)")

@@ -22,12 +22,12 @@ from starmart.functions.text import (
     official_province,
     weekday_form,
 )
-from starmart.operators.joins import broadcast_if_small
 from starmart.operators.ranking import rank_counts, top_k_with_ties
 from starmart.operators.stats import lower_median
 from starmart.plans.cleaning import dedup_ventas, maestro_latest_snapshot
 from starmart.plans.marts import WINDOW_FIRST, WINDOW_LAST
 from starmart.schemas import VENTAS
+from starmart.session import ensure_checkpoint_dir
 
 MONEY_SUM = "decimal(28,2)"
 HISTORY_START = dt.date(2025, 5, 5)
@@ -63,7 +63,7 @@ def weekly_sales_clean(ventas: DataFrame, maestro: DataFrame) -> DataFrame:
     pre = d.groupBy("sucursal", "cliente", "semana_inicio", "sku").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("venta_unidades").alias("_u"),
         F.sum("venta_importe").alias("_m"))
-    places = broadcast_if_small(
+    places = (
         _snapshot_places(maestro).select("sucursal", "cliente", "distribuidor", "provincia"))
     joined = pre.join(places, ["sucursal", "cliente"], "left")
     return joined.groupBy("semana_inicio", "distribuidor", "provincia", "sku").agg(
@@ -103,9 +103,12 @@ def customer_rfm(ventas: DataFrame, as_of=AS_OF, start=HISTORY_START) -> DataFra
         days_between(date_lit(as_of), F.max("fecha_cierre")).alias("recency_days"),
         F.countDistinct("fecha_cierre").alias("frequency"),
         F.sum(F.coalesce(F.col("venta_importe"), F.lit(0))).cast(MONEY_SUM).alias("monetary"))
+    # Read by each ranking below: one row per customer, written once.
+    ensure_checkpoint_dir(ventas.sparkSession)
+    per = per.checkpoint()
     ranked = rank_counts(per, "frequency", "_f_less")
-    ranked = rank_counts(ranked, "monetary", "_m_less")
-    ranked = rank_counts(ranked, "recency_days", "_r_more", descending=True)
+    ranked = rank_counts(ranked, "monetary", "_m_less", among=per)
+    ranked = rank_counts(ranked, "recency_days", "_r_more", descending=True, among=per)
     # Customer count as a scalar subquery: one number, no join.
     n = per.select(F.count(F.lit(1))).scalar()
 
@@ -176,7 +179,7 @@ def product_pairs(ventas: DataFrame, min_support: int = 20) -> DataFrame:
                .distinct())
     item_counts = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("_cnt"))
     frequent = item_counts.where(F.col("_cnt") >= min_support)
-    kept = baskets.join(broadcast_if_small(frequent.select("sku")), "sku", "left_semi")
+    kept = baskets.join(frequent.select("sku"), "sku", "left_semi")
     a = kept.select("sucursal", "cliente", "fecha_cierre", F.col("sku").alias("sku_a"))
     b = kept.select("sucursal", "cliente", "fecha_cierre", F.col("sku").alias("sku_b"))
     pairs = (a.join(b, ["sucursal", "cliente", "fecha_cierre"])
@@ -267,7 +270,7 @@ def approx_active_customers_weekly(ventas: DataFrame, exact_below: int = 1000,
         F.approx_count_distinct("cliente", rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select("semana_inicio", "distribuidor")
     keys = ["semana_inicio", "distribuidor"]
-    small_rows = rows.join(broadcast_if_small(small), keys, "left_semi")
+    small_rows = rows.join(small, keys, "left_semi")
     exact = small_rows.groupBy(*keys).agg(F.countDistinct("cliente").alias("_exact"))
     joined = est.join(exact, keys, "left")
     return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("long")
@@ -368,11 +371,10 @@ def price_anomalies(ventas: DataFrame, threshold: float = 5.0) -> DataFrame:
     rows = _unit_price_rows(ventas)
     keys = ["sku", "month"]
     med = lower_median(rows, keys, "unit_price", "median_price")
-    # One median per (SKU, month): bounded by catalogue and calendar, checked before broadcast.
-    with_med = rows.join(broadcast_if_small(med), keys)
+    with_med = rows.join(med, keys)
     with_med = with_med.withColumn("_dev", F.abs(F.col("unit_price") - F.col("median_price")))
     mad = lower_median(with_med, keys, "_dev", "mad")
-    out = with_med.join(broadcast_if_small(mad), keys).where(
+    out = with_med.join(mad, keys).where(
         (F.col("mad") > 0) & (F.col("_dev") > threshold * F.col("mad")))
     return out.select("archivo", "sucursal", "cliente", "fecha_cierre", "sku", "venta_unidades",
                       "venta_importe", "unit_price", "median_price", "mad")
@@ -414,7 +416,7 @@ def _window_sales_with_place(ventas: DataFrame, maestro: DataFrame, first, last)
     pre = d.groupBy("sucursal", "cliente").agg(
         F.sum("venta_importe").alias("_m"), F.count(F.lit(1)).alias("_n"),
         F.count("venta_importe").alias("_nn"))
-    return pre.join(broadcast_if_small(_snapshot_places(maestro)), ["sucursal", "cliente"])
+    return pre.join(_snapshot_places(maestro), ["sucursal", "cliente"])
 
 
 def revenue_rollup(ventas: DataFrame, maestro: DataFrame, first=WINDOW_FIRST,
@@ -467,7 +469,7 @@ def market_share_by_province(ventas: DataFrame, maestro: DataFrame) -> DataFrame
     places = (_snapshot_places(maestro)
               .where(F.col("provincia").isNotNull() & F.col("distribuidor").isNotNull())
               .select("sucursal", "cliente", "provincia", "distribuidor"))
-    j = d.join(broadcast_if_small(places), ["sucursal", "cliente"])
+    j = d.join(places, ["sucursal", "cliente"])
     g = j.groupBy("provincia", "distribuidor").agg(_money_sum("_m").alias("monto"))
     tot = F.sum("monto").over(Window.partitionBy("provincia"))
     return g.select("provincia", "distribuidor", "monto",
@@ -484,7 +486,7 @@ def top_outlets_by_province(ventas: DataFrame, maestro: DataFrame, k: int = 5,
     pre = d.groupBy("sucursal", "cliente").agg(F.sum("venta_importe").alias("_m"))
     places = (_snapshot_places(maestro).where(F.col("provincia").isNotNull())
               .select("sucursal", "cliente", "provincia"))
-    j = pre.join(broadcast_if_small(places), ["sucursal", "cliente"])
+    j = pre.join(places, ["sucursal", "cliente"])
     m = j.select("provincia", "sucursal", "cliente", F.col("_m").cast(MONEY_SUM).alias("monto"))
     top = top_k_with_ties(m, ["provincia"], "monto", k, salt_cols=["sucursal", "cliente"])
     return top.select("provincia", "sucursal", "cliente", "monto", "rank")
@@ -544,7 +546,7 @@ def sales_outside_account_life(ventas: DataFrame, maestro: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("_n"), F.sum("venta_importe").alias("_m"))
     snap = maestro_latest_snapshot(maestro).select(
         "sucursal", "cliente", "distribuidor", "fecha_alta", "fecha_baja")
-    j = pre.join(broadcast_if_small(snap), ["sucursal", "cliente"])
+    j = pre.join(snap, ["sucursal", "cliente"])
     reason = (F.when(F.col("fecha_cierre") > F.col("fecha_baja"), "after_baja")
               .when(F.col("fecha_cierre") < F.col("fecha_alta"), "before_alta"))
     j = j.withColumn("reason", reason).where(F.col("reason").isNotNull())

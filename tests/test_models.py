@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from starmart.plans import models as M
+from starmart.plans.cleaning import maestro_latest_snapshot
 from starmart.sources import tables
 
 
@@ -43,10 +44,16 @@ def test_forecast_beats_repeating_last_week_on_held_out_weeks(spark, data_dir):
 def test_churn_scores_open_accounts(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     ventas, maestro = tables.ventas(spark, root), tables.maestro(spark, root)
-    for min_closures in (1, 10_000):  # trained model, then the rule-based fallback
-        out = M.churn_risk_model(ventas, maestro, min_closures=min_closures)
-        rows = out.collect()
-        feats = M.churn_features(ventas, maestro)
-        assert len(rows) == feats.where("label = 0").count()
-        assert all(0.0 <= r.risk_score <= 1.0 for r in rows)
-        assert {r.risk_band for r in rows} <= {"low", "medium", "high"}
+    rows = M.churn_risk_model(ventas, maestro).collect()
+    assert len(rows) == M.churn_features(ventas, maestro).where("label = 0").count()
+    assert all(0.0 <= r.risk_score <= 1.0 for r in rows)
+    assert {r.risk_band for r in rows} <= {"low", "medium", "high"}
+
+
+def test_churn_without_closures_keeps_every_open_account(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    ventas = tables.ventas(spark, root).withColumn("fecha_cierre", F.lit("2030-01-01").cast("date"))
+    maestro = tables.maestro(spark, root).withColumn("fecha_baja", F.lit(None).cast("date"))
+    rows = M.churn_risk_model(ventas, maestro).collect()
+    assert len(rows) == maestro_latest_snapshot(maestro).count() > 0
+    assert {(r.risk_score, r.risk_band, r.recency_days) for r in rows} == {(None, None, 365.0)}
