@@ -44,18 +44,20 @@ def top_k_with_ties(df: DataFrame, group_cols: Sequence[str], value: str, k: int
     return ranked.where(F.col(rank_name) <= k)
 
 
-def value_positions(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+def value_positions(df: DataFrame, group_cols: Sequence[str], value: str,
+                    times: str | None = None) -> DataFrame:
     """One row per group and distinct ``value``: its ``rows``, the rows ``before`` it and the group's ``total``.
 
     Rows are counted per value before anything is sorted, so a value that a
     third of all rows share costs one row. Values then fall into bands of about
     0.4 percent width: the bands of a group are summed in order, and so are the
     values of a band, which keeps every sorted run short. ``value`` is numeric;
-    NULL comes before all others.
+    NULL comes before all others. Where ``df`` is counted already, ``times``
+    names the column that says how many rows each of its rows stands for.
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
-    counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("rows")).withColumn("_band", band)
+    counted = df.groupBy(*group_cols, value).agg(F.sum(times or F.lit(1)).alias("rows")).withColumn("_band", band)
     keys = [*group_cols, "_band"]
     bands = counted.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("rows").alias("_in_band"))
     group = Window.partitionBy(*[f"_of_{k}" for k in group_cols])

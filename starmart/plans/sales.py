@@ -370,12 +370,14 @@ def price_anomalies(ventas: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Lines whose unit price is far from the SKU's usual price that month (median and MAD)."""
     rows = _unit_price_rows(ventas)
     keys = ["sku", "month"]
-    med = lower_median(rows, keys, "unit_price", "median_price")
-    with_med = rows.join(med, keys)
-    with_med = with_med.withColumn("_dev", F.abs(F.col("unit_price") - F.col("median_price")))
-    mad = lower_median(with_med, keys, "_dev", "mad")
-    out = with_med.join(mad, keys).where(
-        (F.col("mad") > 0) & (F.col("_dev") > threshold * F.col("mad")))
+    # Both medians need only how often each price occurs, which is written once.
+    ensure_checkpoint_dir(ventas.sparkSession)
+    prices = rows.groupBy(*keys, "unit_price").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    med = lower_median(prices, keys, "unit_price", "median_price", times="lines").checkpoint()
+    deviation = F.abs(F.col("unit_price") - F.col("median_price"))
+    mad = lower_median(prices.join(med, keys), keys, deviation, "mad", times="lines")
+    out = rows.join(med.join(mad, keys), keys).where(
+        (F.col("mad") > 0) & (deviation > threshold * F.col("mad")))
     return out.select("archivo", "sucursal", "cliente", "fecha_cierre", "sku", "venta_unidades",
                       "venta_importe", "unit_price", "median_price", "mad")
 
