@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from starmart.jobs import landing as jobs
+from starmart.jobs import operators
 from starmart.plans.master import customer_entity_resolution
 from starmart.schemas import MAESTRO, STOCK, VENTAS
 from starmart.sources import landing as L
@@ -45,3 +48,11 @@ def test_a_long_chain_of_shared_phones_is_one_firm(spark):
     rows = [(i, None, f"38740{(i + k) // 2:05d}") for i in range(300) for k in (0, 1)]
     found = customer_entity_resolution(spark.createDataFrame(rows, "cliente long, cuit string, telefono string")).collect()
     assert {(r.entity_id, r.component_size) for r in found} == {(0, 300)} and len(found) == 300
+
+
+def test_scan_of_a_batch_without_feed_files_fails(spark, data_dir, scratch_dir):
+    files = spark.read.parquet(f"{data_dir}/sf0.001/landing_files.parquet")
+    files.limit(0).write.parquet(f"{scratch_dir}/landing_files.parquet")
+    with pytest.raises(L.LandingError, match="no landing file"):
+        operators.landing_scan(spark, scratch_dir)
+    assert operators.landing_scan(spark, f"{data_dir}/sf0.001").count() > 0
