@@ -10,7 +10,12 @@ A key that many texts share (a common passage, a large group of copies) is not
 compared pair by pair. The rows of a table are sorted by key and then by eight
 further MinHash values, which puts the most alike texts close together, and a
 text is compared with at most ``REACH`` neighbours on either side. Alike texts meet in dozens of tables, each sorted by
-other values, so that a pair separated in one table is found in another.
+other values, so that a pair separated in one table is mostly found in another.
+
+Texts that share a key with others they were not compared with go through an
+exact join. Their shingles are sorted by how common they are, rare ones first. The
+first shingle that two texts share bounds how much they can share at all, so most
+texts that only quote the same passage never meet, however many they are.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ HALVES = 10
 ROWS = 2
 REACH = 16
 AGREEING = 6
+CELL_BITS = 18
 _SEEDS = np.random.default_rng(17).integers(1, 2**63, size=2 * HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.array([np.random.default_rng(t).permutation(2 * HALVES * ROWS)[:8] for t in range(HALVES * HALVES)])
 _PLACES = np.random.default_rng(29).integers(1, 2**63, size=WORDS, dtype=np.uint64) | np.uint64(1)
@@ -90,28 +96,48 @@ def _neighbours(batches):
     """Pairs of documents of different groups whose rows of one key lie close together; the rows come sorted.
 
     Adjacent rows are always paired, others when their order values mostly agree.
+    A document that may share a key with one it is not paired with is also
+    paired with itself. This includes the first and last key of a task, whose
+    other rows can be in the next one.
     """
     rows = [np.empty(0, np.int64)] * 4
+    first_key = None
     for batch in batches:
         held = len(rows[0])
         key, place, doc, group = rows = [np.concatenate([old, batch.column(c).to_numpy()])
                                   for old, c in zip(rows, ("key", "place", "doc_id", "group_id"))]
+        if not len(key):
+            continue
+        first_key = key[0] if first_key is None else first_key
         values = place.view(np.uint8).reshape(-1, 8)
+        unmet = [doc[key == first_key]]
         found = []
         for distance in range(1, min(REACH, len(key) - 1) + 1):
             at = np.flatnonzero(key[distance:] == key[:-distance]) + distance
             at = at[(at >= held) & (group[at] != group[at - distance])]
             if distance > 1:
-                at = at[(values[at] == values[at - distance]).sum(axis=1) >= AGREEING]
+                agree = (values[at] == values[at - distance]).sum(axis=1) >= AGREEING
+                unmet += [doc[at[~agree]], doc[at[~agree] - distance]]
+                at = at[agree]
             found.append(np.stack([doc[at], doc[at - distance]]))
-        rows = [x[-REACH:] for x in rows]
-        if found:
-            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        far = np.flatnonzero(key[REACH + 1:] == key[:-REACH - 1])
+        unmet += [doc[far], doc[far + REACH + 1]]
+        rows = [x[-REACH - 1:] for x in rows]
+        yield _pair_batch([*found, np.tile(np.concatenate(unmet), (2, 1))])
+    if len(rows[0]):
+        yield _pair_batch([np.tile(rows[2][rows[0] == rows[0][-1]], (2, 1))])
+
+
+def _pair_batch(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
 def _close_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents of different ``group_id`` that lie close together in a table; a < b, with repeats."""
+    """Pairs (a, b) of documents of different ``group_id`` that lie close together in a table; a < b, with repeats.
+
+    Rows with a = b name the documents that may share a key with others they are not paired with.
+    """
     return (map_batches(signed, _table_rows, "key long, place long, doc_id long, group_id long")
             .repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
             .mapInArrow(_neighbours, "a long, b long"))
@@ -134,6 +160,64 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * F.col("shared") >= 75 * union).select("a", "b")
 
 
+def _cells(batch) -> dict:
+    shingles = np.concatenate([shingle_set(t) for t in text_bytes(batch.column("text"))])
+    cell, times = np.unique(shingles >> np.uint64(64 - CELL_BITS), return_counts=True)
+    return {"cell": cell.astype(np.int64), "times": times}
+
+
+def _size_bin(n: np.ndarray) -> np.ndarray:
+    return (10 * np.log(np.maximum(n, 1))).astype(np.int64)
+
+
+def _possible_pairs(docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different ``group_id`` that hold every one with similarity 0.75 or more; a < b.
+
+    Shingles are sorted by the count of their cell, a part of their hash, and
+    then by the hash. Any order common to all texts finds every pair; one with rare
+    shingles first finds few others. If a shingle is the first that two texts of
+    x and y shingles share, they share no more than what is left from there on in
+    either, and they need 3/7 of x + y. The smaller text waits under its size, and the
+    larger one looks only under sizes that it can still reach.
+    """
+    common = np.zeros(1 << CELL_BITS, np.int64)
+    for row in map_batches(docs.select("text"), _cells, "cell long, times long").groupBy("cell").agg(
+            F.sum("times").alias("times")).collect():
+        common[row["cell"]] = row["times"]
+
+    def entries(batch) -> dict:
+        parts = [np.empty((0, 7), np.int64)]
+        for doc_id, group, text in zip(batch.column("doc_id").to_pylist(), batch.column("group_id").to_pylist(),
+                                       text_bytes(batch.column("text"))):
+            shingles = shingle_set(text)
+            times, n = common[shingles >> np.uint64(64 - CELL_BITS)], len(shingles)
+            order = np.lexsort((shingles, times))
+            left = n - np.arange(n)
+            useful = (4 * left >= 3 * n) & (times[order] > 1)
+            shingle, left = shingles[order][useful].view(np.int64), left[useful]
+            own = 7 * left >= 6 * n
+            low, high = _size_bin(np.array(-(-3 * n // 4))), _size_bin(np.minimum(n, 7 * left // 3 - n))
+            seeks = [(np.full(len(left), 0), own, _size_bin(np.full(len(left), n)))]
+            seeks += [(np.full(len(left), 1), high >= size, np.full(len(left), size))
+                      for size in range(int(low), int(high.max(initial=-1)) + 1)]
+            for larger, wanted, size in seeks:
+                parts.append(np.stack([larger, shingle, size, np.full(len(left), doc_id), np.full(len(left), group),
+                                       np.full(len(left), n), left], 1)[wanted])
+        return dict(zip(("larger", "shingle", "size", "doc_id", "group_id", "n", "left"), np.concatenate(parts).T))
+
+    found = map_batches(docs, entries, "larger int, shingle long, size int, doc_id long, group_id long, n long, left long",
+                        rows=64).checkpoint()
+    small, large = (found.where(F.col("larger") == i).select(
+        "shingle", "size", *(F.col(c).alias(f"{c}_{i}") for c in ("doc_id", "group_id", "n", "left"))) for i in (0, 1))
+    # Groups meet before their documents do, so that a large group is never compared with itself.
+    met = (small.select("shingle", "size", "group_id_0").distinct()
+           .join(large.select("shingle", "size", "group_id_1").distinct(), ["shingle", "size"])
+           .where("group_id_0 != group_id_1"))
+    return (met.join(small, ["shingle", "size", "group_id_0"]).join(large, ["shingle", "size", "group_id_1"])
+            .where("n_0 <= n_1 and 7 * least(left_0, left_1) >= 3 * (n_0 + n_1)")
+            .select(F.least("doc_id_0", "doc_id_1").alias("a"), F.greatest("doc_id_0", "doc_id_1").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents linked by near-equal texts.
 
@@ -145,8 +229,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents with equal sets are one class from the start, so large groups of
     copies cost no comparisons. The first pass through the tables compares each
     class with one partner. The second knows the groups found so far and compares
-    every pair of different groups, so a large group of near copies is not
-    compared, or even listed, pair by pair.
+    neighbours of different groups, so a large group of near copies is not
+    compared, or even listed, pair by pair. Documents with further partners
+    in a table then go through an exact join.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -156,14 +241,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = signed.join(classes, "digest", "left").select("doc_id", "n_shingles", "first_id").checkpoint()
 
     firsts = filled.select("doc_id", "least").join(members.where("doc_id = first_id"), "doc_id", "left_semi")
-    first_pairs = (_close_pairs(firsts.withColumn("group_id", F.col("doc_id")))
+    first_pairs = (_close_pairs(firsts.withColumn("group_id", F.col("doc_id"))).where("a < b")
                    .groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint())
     links = _linked(docs, first_pairs).checkpoint()
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
     grouped = firsts.join(groups, "doc_id", "left").select(
         "doc_id", "least", F.coalesce("component", "doc_id").alias("group_id"))
     apart = _close_pairs(grouped).distinct().join(first_pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionAll(_linked(docs, apart)).checkpoint()
+    links = links.unionAll(_linked(docs, apart.where("a < b"))).checkpoint()
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+
+    crowded = (apart.where("a = b").select(F.col("a").alias("doc_id")).join(groups, "doc_id", "left")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("group_id")))
+    further = _possible_pairs(docs.join(crowded, "doc_id")).join(apart, ["a", "b"], "left_anti").checkpoint()
+    links = links.unionAll(_linked(docs, further)).checkpoint()
     groups = connected_components(links, "a", "b")
 
     return (members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")

@@ -42,6 +42,14 @@ def test_near_duplicates_against_all_pairs(spark):
         i: (len(sets[i]), find(i), find(i) == i) for i in texts}
 
 
+def test_a_passage_links_all_texts_that_quote_it(spark):
+    rng = random.Random(6)
+    passage = " ".join(_words(rng, 104))
+    rows = [(i, f"{passage} {' '.join(_words(rng, 30))}", "x") for i in range(4000)] + [(9000, passage, "x")]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == 4001 and {r.component_id for r in found} == {0}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(w + "$$" * (i % 3 == 0) for w in _words(rng, 80)), "x") for i in range(400)]
