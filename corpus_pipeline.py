@@ -26,8 +26,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return docs.where(passes_rules(fit_quality_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))))
+    """Drop documents that fail the quality rules.
+
+    The rules learn from all labelled documents of the folder, as earlier stages leave few bad examples.
+    """
+    every = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.where(passes_rules(fit_quality_rules(every, spark.read.parquet(f"{folder}/labels.parquet"))))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
