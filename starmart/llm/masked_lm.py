@@ -3,12 +3,14 @@
 Words fall into ``CLASSES`` classes: the most frequent words of the corpus have
 one each, all others share the rest by their endings. A small network predicts
 the class of a word from the two words before and the two after it. The score of
-a word is the log-probability of its class, less the logarithm of the number of
-different words in that class; a document's score is the sum over its words.
+a word is the log-probability of its class plus that of the word within its class,
+its share of the class in the whole corpus; a document's score is the sum over its words.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,8 @@ CLASSES = 256
 OWN = 192
 EDGE = CLASSES
 INPUT, HIDDEN = 12, 32
-SHARE = 50
+COMMON = 50_000
+MIXED_WORDS = 1 << 16
 ROUNDS = 3
 _PLACES = (-2, -1, 1, 2)
 _SHAPES = [(CLASSES + 1, INPUT), (4 * INPUT, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
@@ -76,11 +79,25 @@ def train_step(flat: np.ndarray, around: np.ndarray, target: np.ndarray, rate: f
     np.subtract.at(vectors, around.ravel(), inputs)
 
 
-def _trained(flat: np.ndarray):
+def _examples(batches: Iterator[pa.RecordBatch], own: dict[bytes, int]) -> Iterator[np.ndarray]:
+    """Every word's surroundings and class, mixed over about ``MIXED_WORDS`` words at a time."""
+    rng, held, size = np.random.default_rng(7), [], 0
+    for batch in batches:
+        for text in text_bytes(batch.column("text")):
+            classes = word_classes(text.split(), own)
+            held.append(np.concatenate([windows(classes), classes[:, None]], axis=1))
+            size += len(classes)
+            if size >= MIXED_WORDS:
+                yield rng.permutation(np.concatenate(held))
+                held, size = [], 0
+    if size:
+        yield rng.permutation(np.concatenate(held))
+
+
+def _trained(flat: np.ndarray, classes: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = flat.copy(), 0
-        for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in ("a", "b", "c", "d", "target")], 1)
+        for rows in _examples(batches, classes):
             for at in range(0, len(rows), 128):
                 part = rows[at:at + 128]
                 train_step(own, part[:, :4], part[:, 4], 0.5)
@@ -97,50 +114,69 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; a text without words has likelihood
     0 and per_word NULL. Word counts cover the whole corpus. The network learns
-    from one word in ``SHARE`` of all texts: every task trains on its own words,
-    Spark averages the weights, and the next round starts from the average.
+    from every word of all texts: every task trains on its own words, Spark
+    averages the weights, and the next round starts from the average. The shares
+    of the ``COMMON`` most frequent words are sent to the tasks; those of all
+    others are joined on the word.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     counts = (docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
               .groupBy("word").count().checkpoint())
-    frequent = counts.orderBy(F.desc("count"), "word").limit(OWN).toPandas()
-    own = {w.encode(): i for i, w in enumerate(frequent["word"])}
+    frequent = counts.orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
+    common = [w.encode() for w in frequent["word"]]
+    own = {w: i for i, w in enumerate(common[:OWN])}
 
     def class_of(batch) -> dict:
-        return {"class": word_classes(text_bytes(batch.column("word")), own)}
+        return {"class": word_classes(text_bytes(batch.column("word")), own), "times": batch.column("count")}
 
     sizes = np.ones(CLASSES)
-    for row in map_batches(counts.select("word"), class_of, "class int", rows=10_000).groupBy("class").count().collect():
-        sizes[row["class"]] = row["count"]
+    for row in map_batches(counts, class_of, "class int, times long", rows=10_000).groupBy("class").agg(
+            F.sum("times").alias("times")).collect():
+        sizes[row["class"]] = row["times"]
+    shares = dict(zip(common, np.log(frequent["count"].to_numpy(np.float64) / sizes[word_classes(common, own)]).tolist()))
 
-    def chosen(batch) -> dict:
-        parts = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text"))):
-            classes = word_classes(text.split(), own)
-            at = np.arange(doc_id % SHARE, len(classes), SHARE)
-            parts.append(np.concatenate([windows(classes)[at], classes[at, None]], axis=1))
-        return dict(zip(("a", "b", "c", "d", "target"), np.concatenate(parts).T))
-
-    examples = map_batches(docs, chosen, "a int, b int, c int, d int, target int").checkpoint()
     flat = _start()
     for _ in range(ROUNDS):
-        learned = (examples.mapInArrow(_trained(flat), "place long, value double, weight long").groupBy("place")
+        learned = (docs.select("text").mapInArrow(_trained(flat, own), "place long, value double, weight long").groupBy("place")
                    .agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas().sort_values("place"))
         flat = learned["value"].to_numpy(np.float32) if len(learned) else flat
 
     def scored(batch) -> dict:
-        weights, n_words, sums = _unpacked(flat), [], []
+        weights, n_words, sums, keys = _unpacked(flat), [], [], []
         for text in text_bytes(batch.column("text")):
-            classes = word_classes(text.split(), own)
-            around, total = windows(classes), 0.0
+            words = text.split()
+            classes = word_classes(words, own)
+            around, total = windows(classes), sum(shares.get(w, 0.0) for w in words)
             for at in range(0, len(classes), 4096):
                 part = classes[at:at + 4096]
                 logs = _forward(weights, around[at:at + 4096])[2]
-                total += float(logs[np.arange(len(part)), part].sum() - np.log(sizes[part]).sum())
+                total += float(logs[np.arange(len(part)), part].sum())
             n_words.append(len(classes))
             sums.append(total)
-        return {"doc_id": batch.column("doc_id"), "n_words": n_words, "log_likelihood": sums,
-                "per_word": [s / n if n else None for s, n in zip(sums, n_words)]}
-
-    return map_batches(docs, scored, "doc_id long, n_words long, log_likelihood double, per_word double")
+            keys.append(_text_key(text))
+        return {"doc_id": batch.column("doc_id"), "n_words": n_words, "known": sums, "text_key": keys}
+
+    def rare_words(batch) -> dict:
+        rows = [(_text_key(text), word, times) for text in text_bytes(batch.column("text"))
+                for word, times in Counter(w for w in text.split() if w not in shares).items()]
+        return {"text_key": [r[0] for r in rows], "word": [r[1].decode() for r in rows], "times": [r[2] for r in rows]}
+
+    def share_of(batch) -> dict:
+        classes = word_classes(text_bytes(batch.column("word")), own)
+        return {"word": batch.column("word"), "share": np.log(batch.column("count").to_numpy() / sizes[classes])}
+
+    # Texts that occur twice have one key and the same counts, so the largest count is that of a single text.
+    rare = (map_batches(docs, rare_words, "text_key binary, word string, times long")
+            .groupBy("text_key", "word").agg(F.max("times").alias("times"))
+            .join(map_batches(counts, share_of, "word string, share double", rows=10_000), "word")
+            .groupBy("text_key").agg(F.sum(F.col("times") * F.col("share")).alias("rare")))
+    total = F.col("known") + F.coalesce("rare", F.lit(0.0))
+    return (map_batches(docs, scored, "doc_id long, n_words long, known double, text_key binary")
+            .join(rare, "text_key", "left")
+            .select("doc_id", "n_words", total.alias("log_likelihood"),
+                    F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")))
+
+
+def _text_key(text: bytes) -> bytes:
+    return hashlib.blake2b(text, digest_size=16).digest()

@@ -1,7 +1,11 @@
 """The masked model prefers held-back ordered text to the same words shuffled; all texts are made up."""
 
+import math
 import random
 
+import pytest
+
+from starmart.llm import masked_lm
 from starmart.llm.masked_lm import score_texts
 
 
@@ -20,5 +24,14 @@ def test_order_is_likelier_than_disorder(spark):
     assert (found[1001].log_likelihood, found[1002].per_word, found[1003].n_words) == (0, None, 1)
 
 
+@pytest.mark.parametrize("common", [masked_lm.COMMON, 200])
+def test_a_common_word_is_likelier_than_a_rare_one_of_its_class(spark, monkeypatch, common):
+    monkeypatch.setattr(masked_lm, "COMMON", common)
+    frequent = " ".join(f"w{i}" for i in range(masked_lm.OWN))
+    rows = [(i, frequent) for i in range(60)] + [(100 + i, "w1 w2 walking w3") for i in range(20)] + [(200, "w1 w2 wolking w3")] * 2
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100].log_likelihood - found[200].log_likelihood == pytest.approx(math.log(20 / 2), abs=1e-4)
+
+
 def test_no_texts(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
