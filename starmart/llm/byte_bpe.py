@@ -81,17 +81,25 @@ def _token_bytes(vocabulary: str) -> np.ndarray:
     return table
 
 
+def _key(text: str) -> bytes:
+    return hashlib.sha256(text.encode()).digest()
+
+
+def _keyed(batch) -> dict:
+    return {"doc_id": batch.column("doc_id"), "key": [_key(t) for t in texts(batch.column("text"))]}
+
+
 def _chunked(batch) -> dict:
-    rows = [(i, start, part) for i, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")))
+    rows = [(key, start, part) for text in texts(batch.column("text")) for key in [_key(text)]
             for start, part in chunks(text)]
-    doc_id, start, part = zip(*rows)
-    return {"doc_id": doc_id, "start": start, "part": part}
+    key, start, part = zip(*rows)
+    return {"key": key, "start": start, "part": part}
 
 
 def _bounded(batch) -> dict:
     part = texts(batch.column("part"))
     ends = [boundaries(p) for p in part]
-    return {"doc_id": batch.column("doc_id"), "start": batch.column("start"), "part": part,
+    return {"key": batch.column("key"), "start": batch.column("start"), "part": part,
             "head": [[e for e in b if e <= OVERLAP] for b in ends],
             "after": [[e for e in b if CHUNK < e < len(p)] for b, p in zip(ends, part)]}
 
@@ -99,13 +107,13 @@ def _bounded(batch) -> dict:
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode every whole text, decode the ids again and summarise both.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; a null text is
-    empty and has no ids. ``vocabulary`` is the path of a .tiktoken or
+    ``docs`` needs ``doc_id`` and ``text``; a null text is empty and has no ids.
+    Every row gives one row, also if its doc_id is null or occurs again. ``vocabulary`` is the path of a .tiktoken or
     tokenizers .json file on every machine. Returns doc_id, n_tokens,
     ids_sha256 (of the decimal ids joined by commas) and decoded_sha256.
 
     Texts of up to ``CHUNK`` characters are a single chunk and are encoded where
-    they are read. The chunks of longer ones are spread over all tasks for
+    they are read. Equal longer texts are encoded once. Their chunks are spread over all tasks for
     pre-tokenising, then sorted by text and streamed through the encoder, so
     that only one chunk and the text's digests are in memory.
     """
@@ -124,21 +132,22 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
         table = _token_bytes(vocabulary)
         rows = _Rows(row for b in batches for row in b.itertuples(index=False))
         while rows:
-            doc_id = rows.next.doc_id
-            parts = ((r.part, r.head, r.after) for r in rows.of(doc_id))
-            yield pd.DataFrame([(doc_id, *_summary((encode(encoding, p) for p in pieces(parts)), table))],
-                               columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    parts = map_batches(docs.where(long), _chunked, "doc_id long, start long, part string")
-    bounded = map_batches(parts.repartition("doc_id", "start"), _bounded,
-                          "doc_id long, start long, part string, head array<int>, after array<int>")
-    stitched = (bounded.repartition("doc_id").sortWithinPartitions("doc_id", "start")
-                .mapInPandas(long_texts, _RESULT))
+            key = rows.next.key
+            parts = ((r.part, r.head, r.after) for r in rows.of(key))
+            yield pd.DataFrame([(key, *_summary((encode(encoding, p) for p in pieces(parts)), table))],
+                               columns=["key", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    parts = map_batches(docs.where(long), _chunked, "key binary, start long, part string")
+    bounded = map_batches(parts.dropDuplicates(["key", "start"]), _bounded,
+                          "key binary, start long, part string, head array<int>, after array<int>")
+    encoded = (bounded.repartition("key").sortWithinPartitions("key", "start")
+               .mapInPandas(long_texts, _RESULT.replace("doc_id long", "key binary")))
+    stitched = map_batches(docs.where(long), _keyed, "doc_id long, key binary").join(encoded, "key").drop("key")
     return map_batches(docs.where(~long | F.col("text").isNull()), short_text, _RESULT).unionByName(stitched)
 
 
 class _Rows:
-    """An iterator of sorted rows that can hand out those of one document."""
+    """An iterator of sorted rows that can hand out those of one text."""
 
     def __init__(self, rows: Iterator):
         self._rows = rows
@@ -147,7 +156,7 @@ class _Rows:
     def __bool__(self) -> bool:
         return self.next is not None
 
-    def of(self, doc_id: int) -> Iterator:
-        while self.next is not None and self.next.doc_id == doc_id:
+    def of(self, key: bytes) -> Iterator:
+        while self.next is not None and self.next.key == key:
             row, self.next = self.next, next(self._rows, None)
             yield row

@@ -42,5 +42,13 @@ def test_whole_texts(spark):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_repeated_rows_and_null_ids_of_long_texts(spark):
+    first, second = "one two " * 9_000, "three four " * 8_000
+    rows = [(1, first), (1, first), (1, second), (None, first), (None, second)]
+    found = byte_bpe.encode_and_decode(spark.createDataFrame(rows, "doc_id long, text string"), VOCABULARY).collect()
+    assert sorted((str(r.doc_id), r.decoded_sha256) for r in found) == sorted(
+        (str(i), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows)
+
+
 def test_empty_table(spark):
     assert byte_bpe.encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
