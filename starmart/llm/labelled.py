@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def held_out(doc_id: Column | str) -> Column:
-    """True for the fifth of all documents whose labels are never learned from."""
-    return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 5 == 0
+def held_out(doc_id: Column | str, parts: int = 5, part: int = 0) -> Column:
+    """True for the documents whose labels are never learned from: one of ``parts`` equal parts of all."""
+    return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % parts == part
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, parts: int = 5, part: int = 0) -> DataFrame:
     """(doc_id, text, label) of at most ``rows`` labelled documents, drawn by a hash of doc_id.
 
-    Held-out documents and null labels are left out. Only the chosen ids are
+    Held-out documents (see ``held_out``) and null labels are left out. Only the chosen ids are
     sent to the tasks that read the texts.
     """
-    chosen = (labels.where(F.col(label).isNotNull() & ~held_out("doc_id"))
+    chosen = (labels.where(F.col(label).isNotNull() & ~held_out("doc_id", parts, part))
               .select("doc_id", F.col(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "label").limit(rows))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

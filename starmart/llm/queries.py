@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import encode_and_decode
+from starmart.llm.fill_in_middle import fill_in_middle, restore_and_digest
 from starmart.llm.labelled import held_out
 from starmart.llm.masked_lm import score_texts
 from starmart.llm.near_duplicates import near_duplicates
@@ -17,6 +18,7 @@ from starmart.llm.page_text import main_text
 from starmart.llm.quality_model import fit_quality_model, score_quality
 from starmart.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from starmart.llm.token_files import read_token_files, write_token_files
+from starmart.llm.toxic_spans import fit_toxic_tagger, toxic_spans
 from starmart.llm.weighted_fingerprints import compare_with_edits
 from starmart.session import ensure_checkpoint_dir
 
@@ -78,3 +80,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by how well their words follow from both sides."""
     return score_texts(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a tagger fitted on part of the labels, and list its toxic spans."""
+    docs = _table(spark, folder, "documents")
+    tagged = toxic_spans(docs, fit_toxic_tagger(docs, _table(spark, folder, "labels"), parts=3, part=1))
+    return tagged.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-middle training and restore it from the output."""
+    return restore_and_digest(fill_in_middle(_table(spark, folder, "documents"), seed="1"))
