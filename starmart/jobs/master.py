@@ -60,3 +60,13 @@ Warehouse
 def debt_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Master lines whose overdue debt crosses the default limit."""
     return MS.debt_alerts(tables.maestro(spark, root))
+
+
+def debt_aging(spark: SparkSession, root: str) -> DataFrame:
+    """How long each outlet has been in debt without a break."""
+    return MS.debt_aging(tables.maestro(spark, root))
+
+
+def firm_debt_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue debt per firm across its customer codes and distributors."""
+    return MS.firm_debt_exposure(tables.maestro(spark, root))

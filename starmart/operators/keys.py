@@ -83,42 +83,42 @@ def _non_null_key(df: DataFrame, col: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(col), default), F.col(col).isNull()
 
 
-def dense_row_ids_nested(df: DataFrame, outer: str, inner: str, order: Sequence[Column | str],
+def dense_row_ids_nested(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                          id_name: str) -> DataFrame:
-    """Number rows 1..N in ``order``, whose first two keys are ``outer`` and ``inner``.
-
-    Rows are counted per (outer, inner) group. Offsets of outer values come
-    from a running sum over at most one row per outer value (use a key of
-    bounded cardinality such as a date), offsets of inner groups from a running
-    sum within each outer value, and positions inside a group from
-    ``row_number`` over a window partitioned by (outer, inner). The rows are
-    shuffled once: the window and the join with the offsets share one hash
-    partitioning on NULL-free copies of the two keys. Everything is
-    deterministic: no range sampling, no checkpoint, and a recomputed task
-    yields the same ids. A hot value of any later key is spread over many
-    (outer, inner) groups.
+    """Number rows 1..N in ``order``, which must sort by ``keys`` first, one after the other.
+
+    Rows are counted per group of equal keys, and the counts are added up level
+    by level: a group's offset is that of its parent (the group of all keys but
+    the last) plus the sizes of the groups before it in that parent. So a task
+    never sees more than the children of one parent, or the rows of one group;
+    add keys until both are bounded. The first key has to have few values, such as
+    a date. Rows are shuffled once: the window inside a group and the join with
+    the offsets share one hash partitioning on NULL-free copies of the keys.
+    Everything is deterministic: no range sampling, no checkpoint, and a recomputed
+    task yields the same ids.
     """
-    keys = _ascending(order)
-    ok, on = _non_null_key(df, outer)
-    ik, inn = _non_null_key(df, inner)
-    eq = ["_sm_ok", "_sm_on", "_sm_ik", "_sm_in"]
-    keyed = df.withColumns({"_sm_ok": ok, "_sm_on": on, "_sm_ik": ik, "_sm_in": inn})
-    counts = keyed.groupBy(*eq).agg(F.count(F.lit(1)).alias("_n"))
-    # NULL sorts first: the NULL flag descending, then the value.
-    outer_order = [F.col("_sm_on").desc(), F.col("_sm_ok").asc()]
-    inner_order = [F.col("_sm_in").desc(), F.col("_sm_ik").asc()]
-    per_outer = counts.groupBy("_sm_ok", "_sm_on").agg(F.sum("_n").alias("_no"))
-    outer_off = per_outer.select("_sm_ok", "_sm_on", F.coalesce(F.sum("_no").over(
-        Window.orderBy(*outer_order).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_oo"))
-    inner_off = counts.select(*eq, F.coalesce(F.sum("_n").over(
-        Window.partitionBy("_sm_ok", "_sm_on").orderBy(*inner_order)
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_io"))
-    offsets = inner_off.join(F.broadcast(outer_off), ["_sm_ok", "_sm_on"]).select(
-        *eq, (F.col("_oo") + F.col("_io")).alias("_off"))
-    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*eq).orderBy(*keys)))
-    j = numbered.join(offsets.hint("shuffle_merge"), eq)
-    return j.select(*df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(id_name))
+    levels, copies = [], {}
+    for i, key in enumerate(keys):
+        value, is_null = _non_null_key(df, key)
+        copies |= {f"_sm_n{i}": is_null, f"_sm_v{i}": value}
+        levels.append([f"_sm_n{i}", f"_sm_v{i}"])
+    every = list(copies)
+    keyed = df.withColumns(copies)
+    sizes = [keyed.groupBy(*every).agg(F.count(F.lit(1)).alias("_n"))]
+    for i in range(len(keys) - 1, 0, -1):
+        sizes.insert(0, sizes[0].groupBy(*every[:2 * i]).agg(F.sum("_n").alias("_n")))
+    offsets = None
+    for i, (is_null, value) in enumerate(levels):
+        parent = every[:2 * i]
+        # NULL sorts first: the NULL flag descending, then the value.
+        before = (Window.partitionBy(*parent).orderBy(F.col(is_null).desc(), F.col(value).asc())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        own = sizes[i].select(*parent, is_null, value, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"_o{i}"))
+        offsets = own if offsets is None else own.join(offsets, parent).select(
+            *parent, is_null, value, (F.col(f"_o{i}") + F.col(f"_o{i - 1}")).alias(f"_o{i}"))
+    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*every).orderBy(*_ascending(order))))
+    joined = numbered.join(offsets.hint("shuffle_merge"), every)
+    return joined.select(*df.columns, (F.col(f"_o{len(keys) - 1}") + F.col("_rn")).cast("long").alias(id_name))
 
 
 def window_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str) -> DataFrame:

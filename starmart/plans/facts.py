@@ -56,9 +56,13 @@ def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFra
     joined = fact_ventas_rows(ventas, dim_sucursal, dim_cliente, dim_producto)
     order = ["fecha_cierre", "_cli", "_sku", "sucursal_id", "cliente_id", "sku",
              "condicion_venta", "venta_unidades", "venta_importe", "distribuidor"]
-    # Dates are bounded by the calendar and (date, customer) groups by one
-    # customer's lines of a day, so nested numbering needs no global sort.
-    numbered = dense_row_ids_nested(joined, "fecha_cierre", "_cli", order, "venta_id")
+    # Dates are bounded by the calendar, and (date, customer) groups by one customer's lines of a day.
+    # Lines without a customer have no such bound, so they are also told apart by SKU and outlet.
+    unknown = F.col("_cli").isNull()
+    split = joined.withColumns({"_sku_of_unknown": F.when(unknown, F.col("_sku")),
+                                "_outlet_of_unknown": F.when(unknown, F.col("sucursal_id"))})
+    keys = ["fecha_cierre", "_cli", "_sku_of_unknown", "_outlet_of_unknown"]
+    numbered = dense_row_ids_nested(split, keys, order, "venta_id")
     return numbered.select(*FACT_VENTAS_COLUMNS)
 
 

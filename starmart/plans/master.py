@@ -19,7 +19,7 @@ from starmart.functions.paths import file_date_from_path
 from starmart.functions.text import official_province
 from starmart.operators.components import connected_components
 from starmart.plans.cleaning import dedup_ventas, maestro_latest_snapshot
-from starmart.schemas import MAESTRO
+from starmart.schemas import MAESTRO, MONEY_SUM
 
 TRACKED = ["distribuidor", "provincia", "ciudad", "telefono", "fecha_baja", "deuda_vencida"]
 
@@ -119,6 +119,25 @@ def debt_trend_weekly(maestro: DataFrame, first=dt.date(2025, 5, 5),
         .cast("decimal(28,2)").alias("total_deuda"))
 
 
+def debt_aging(maestro: DataFrame, as_of=dt.date(2025, 12, 28)) -> DataFrame:
+    """Outlets that owe money now, and since when without a break.
+
+    The run of debt starts after the last version with NULL, zero or negative
+    debt. Changes of the amount or of other attributes don't end it. Without a known
+    start date, age and bucket are NULL.
+    """
+    owes = F.coalesce(F.col("deuda_vencida") > 0, F.lit(False))
+    last_break = F.max(F.when(~owes, F.col("version"))).over(Window.partitionBy("sucursal", "cliente"))
+    runs = (customer_history_scd2(maestro).withColumn("_break", F.coalesce(last_break, F.lit(0)))
+            .where(F.col("version") > F.col("_break")).groupBy("sucursal", "cliente").agg(
+                F.max_by(F.struct("distribuidor", "deuda_vencida"), "version").alias("now"),
+                F.min_by("valid_from", "version").alias("debt_since")))
+    days = F.datediff(F.lit(as_of), "debt_since")
+    bucket = F.when(days <= 30, "0-30").when(days <= 60, "31-60").when(days <= 90, "61-90").when(days > 90, "over_90")
+    return runs.select("sucursal", "cliente", "now.distribuidor", "now.deuda_vencida", "debt_since",
+                       days.alias("days_in_debt"), bucket.alias("bucket"))
+
+
 def sales_point_in_time_enrich(ventas: DataFrame, maestro: DataFrame) -> DataFrame:
     """Every deduplicated sale with the outlet's master version in effect on its date.
 
@@ -190,6 +209,22 @@ def customer_entity_resolution(maestro: DataFrame) -> DataFrame:
     return labels.join(sizes, "entity_id").select("cliente", "entity_id", "component_size")
 
 
+def firm_debt_exposure(maestro: DataFrame) -> DataFrame:
+    """Overdue debt of every firm over all its customer codes and distributors.
+
+    Credits don't offset debts. A firm whose codes have no current outlet has zeros.
+    """
+    firms = customer_entity_resolution(maestro)
+    outlets = maestro_latest_snapshot(maestro).select(
+        "cliente", "distribuidor", "deuda_vencida", F.lit(1).alias("_outlet"))
+    debt = F.when(F.col("deuda_vencida") > 0, F.col("deuda_vencida"))
+    return firms.join(outlets, "cliente", "left").groupBy("entity_id").agg(
+        F.max("component_size").alias("clientes"), F.count("_outlet").alias("outlets"),
+        F.count_distinct("distribuidor").alias("distribuidores"),
+        F.count_distinct(F.when(debt.isNotNull(), F.col("distribuidor"))).alias("distribuidores_owed"),
+        F.coalesce(F.sum(debt), F.lit(0)).cast(MONEY_SUM).alias("total_deuda"))
+
+
 # Reference SQL (DuckDB, feeds registered as views).
 _DEBT_EXPOSURE_BODY = """
 SELECT s.distribuidor, f.canonical AS provincia, count(*) AS outlets,
@@ -351,3 +386,17 @@ l AS (
 SELECT DISTINCT sucursal, cliente, file_date, deuda_vencida, prev_deuda FROM l
 WHERE deuda_vencida > 1000000.00 AND (prev_deuda IS NULL OR prev_deuda <= 1000000.00)
 """
+
+DEBT_AGING_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SCD2_SQL}),
+b AS (SELECT sucursal, cliente, coalesce(max(version) FILTER (WHERE NOT coalesce(deuda_vencida > 0, false)), 0) AS broken
+      FROM h GROUP BY 1, 2),
+s AS (SELECT h.sucursal, h.cliente, h.valid_from AS debt_since
+      FROM h JOIN b USING (sucursal, cliente) WHERE h.version = b.broken + 1),
+r AS (SELECT h.sucursal, h.cliente, h.distribuidor, h.deuda_vencida, s.debt_since,
+             CAST(DATE '2025-12-28' - s.debt_since AS INTEGER) AS days_in_debt
+      FROM h JOIN s USING (sucursal, cliente) WHERE h.is_current AND h.deuda_vencida > 0)
+SELECT *, CASE WHEN days_in_debt <= 30 THEN '0-30' WHEN days_in_debt <= 60 THEN '31-60'
+               WHEN days_in_debt <= 90 THEN '61-90' WHEN days_in_debt > 90 THEN 'over_90' END AS bucket
+FROM r
+"""

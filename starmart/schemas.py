@@ -55,14 +55,18 @@ STOCK_COLUMNS: list[tuple[str, T.DataType]] = [
 
 
 class Feed:
-    """One distributor feed: its name, file markers and columns."""
+    """One distributor feed: its name, file markers and columns.
 
-    def __init__(self, name: str, folder: str, prefix: str, table: str, columns):
+    ``day_counts``: its files may write a date as the number of days since 1970-01-01.
+    """
+
+    def __init__(self, name: str, folder: str, prefix: str, table: str, columns, day_counts: bool = False):
         self.name = name
         self.folder = folder
         self.prefix = prefix
         self.table = table
         self.columns = columns
+        self.day_counts = day_counts
 
     @property
     def marker(self) -> str:
@@ -83,7 +87,7 @@ class Feed:
         return T.StructType(fields)
 
 
-MAESTRO = Feed("maestro", "maestro", "Maestro_", "Maestro", MAESTRO_COLUMNS)
+MAESTRO = Feed("maestro", "maestro", "Maestro_", "Maestro", MAESTRO_COLUMNS, day_counts=True)
 VENTAS = Feed("ventas", "ventas", "Venta_Clientes_", "Ventas", VENTAS_COLUMNS)
 STOCK = Feed("stock", "stock", "StockPeriodo_", "Stock", STOCK_COLUMNS)
 

@@ -4,8 +4,8 @@ A landing batch is a table of whole files (``ruta``, ``contenido``,
 ``recibido``). Parsing runs in the JVM with two possessive regular
 expressions, one per file and task:
 
-* a record is a run of unquoted characters other than CR/LF, or quoted
-  sections (which may contain commas, line breaks and doubled quotes);
+* a record ends at LF or CRLF outside quoted sections (which may contain commas,
+  line breaks and doubled quotes); an empty line is a record with one empty field;
 * a field starts at the beginning of a record or right after a comma, and is
   either a quoted section or a run of characters up to the next comma.
 
@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from starmart.functions.paths import distributor_from_path
 from starmart.schemas import FEEDS, LISTED_DISTRIBUTORS, Feed
 
-# One CSV record: unquoted characters other than quote/CR/LF, or quoted sections.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# One CSV record (group 1) with its line ending. A quote that is never closed runs to the end of the file.
+RECORD_PATTERN = (r'((?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+(?:"|\z))*+)(?:\r?\n|\z)')
 # One field: at the start of the record or after a comma; quoted, or up to the next comma.
 FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
 
@@ -38,6 +38,8 @@ _BIGINT = r"^[+-]?[0-9]+$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# 0001-01-01 and 9999-12-31 as days since 1970-01-01.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
 class LandingError(RuntimeError):
@@ -65,10 +67,10 @@ def split_fields(record: Column) -> Column:
 
 def file_records(landing: DataFrame) -> DataFrame:
     """One row per landing file with its records as text: (ruta, recibido, n_bytes, records)."""
-    text = _strip_bom(F.col("contenido"))
-    return landing.select(
-        "ruta", "recibido", F.octet_length("contenido").alias("n_bytes"),
-        F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0).alias("records"))
+    # The pattern also matches the empty rest after the last record.
+    found = F.regexp_extract_all(_strip_bom(F.col("contenido")), F.lit(RECORD_PATTERN), 1)
+    return landing.select("ruta", "recibido", F.octet_length("contenido").alias("n_bytes"), found.alias("records")).withColumn(
+        "records", F.slice("records", F.lit(1), F.size("records") - 1))
 
 
 def parse_records(landing: DataFrame) -> DataFrame:
@@ -92,8 +94,11 @@ def parse_landing_records(landing: DataFrame) -> DataFrame:
 
 # -- typing and checks -------------------------------------------------------
 
-def typed_value(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, parses) for one text field; NULL text always parses."""
+def typed_value(value: Column, dtype: T.DataType, day_counts: bool = False) -> tuple[Column, Column]:
+    """(typed value, parses) for one text field; NULL text always parses.
+
+    With ``day_counts``, a date may also be a whole number of days since 1970-01-01.
+    """
     if isinstance(dtype, T.LongType):
         ok = value.rlike(_BIGINT) & value.try_cast("long").isNotNull()
         return value.try_cast("long"), value.isNull() | ok
@@ -103,6 +108,10 @@ def typed_value(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.DateType):
         parsed = F.try_to_date(value, "yyyy-MM-dd")
         ok = value.rlike(_DATE) & parsed.isNotNull()
+        if day_counts:
+            days = F.when(value.rlike(_BIGINT), value.try_cast("int"))
+            counted = F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days))
+            parsed, ok = F.coalesce(F.when(ok, parsed), counted), ok | counted.isNotNull()
         return parsed, value.isNull() | ok
     if isinstance(dtype, T.DecimalType):
         ok = value.rlike(_DECIMAL) & value.try_cast(dtype.simpleString()).isNotNull()
@@ -137,7 +146,7 @@ def feed_lines(landing: DataFrame, feed: Feed) -> DataFrame:
     expected = F.array(*[F.lit(c) for c in feed.column_names])
     cols, oks = [], []
     for i, (name, dtype) in enumerate(feed.columns):
-        value, ok = typed_value(F.try_element_at(fields, F.lit(i + 1)), dtype)
+        value, ok = typed_value(F.try_element_at(fields, F.lit(i + 1)), dtype, feed.day_counts)
         cols.append(value.alias(name))
         oks.append(ok)
     values_ok = oks[0]

@@ -34,6 +34,7 @@ from starmart.functions.dates import week_start
 from starmart.functions.paths import canonical_file, distributor_from_path, file_date_from_path
 from starmart.plans.cleaning import DEDUP_KEY, SALES_LINE
 from starmart.schemas import FEEDS, MAESTRO, STOCK, VENTAS
+from starmart.sources import batches as B
 from starmart.sources import landing as L
 from starmart.sources import tables
 from starmart.session import ship_python_code
@@ -294,18 +295,15 @@ def stream_debt_alerts(spark: SparkSession, root: str, limit: Decimal = DEFAULT_
 
 # -- landing ingestion ----------------------------------------------------------------
 
-APPLIED_SCHEMA = T.StructType([
-    T.StructField("ruta", T.StringType()), T.StructField("feed", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("batch_id", T.LongType())])
-
-
 def _ingest_batch(paths: StreamPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            verdicts = L.validate_landing_files(batch).select("ruta", "feed", "status")
-            verdicts.write.mode("overwrite").parquet(
-                f"{paths.output('files')}/batch_id={batch_id}")
+            log_path = f"{paths.output('files')}/batch_id={batch_id}"
+            B.judge_batch(batch, batch_id).write.mode("overwrite").parquet(log_path)
+            verdicts = batch.sparkSession.read.parquet(log_path)
+            B.rejected_files(batch, verdicts).write.mode("overwrite").parquet(
+                f"{paths.output('rejected')}/batch_id={batch_id}")
             accepted = verdicts.where(F.col("status") == "accepted")
             for feed in FEEDS.values():
                 files = accepted.where(F.col("feed") == feed.name).select("ruta")
@@ -323,9 +321,9 @@ def stream_ingest_landing(spark: SparkSession, root: str,
     """Judge and parse landing files as they arrive; upsert the raw tables by file path.
 
     The loaded feed tables under ``root`` are the starting state. Every file's
-    verdict is kept (rejected files stay out of the tables). The three raw
-    tables and the applied-file list are published together; the new sales
-    table is returned.
+    verdict is logged, and rejected files are set aside with reason and text.
+    The three raw tables, the log and the rejected files are published together; the
+    new sales table is returned.
     """
     paths = StreamPaths(spark, "stream_ingest_landing", root, state_dir)
     src = table_stream(spark, root, "landing_files", max_files_per_trigger)
@@ -333,22 +331,21 @@ def stream_ingest_landing(spark: SparkSession, root: str,
          .option("checkpointLocation", paths.checkpoint("ingest"))
          .trigger(availableNow=True).start())
     _run(q)
-    files = read_output(spark, paths.output("files"), APPLIED_SCHEMA)
-    applied = files.where(F.col("status") == "accepted")
-    newest = applied.groupBy("ruta").agg(F.max("batch_id").alias("batch_id"))
+    log = read_output(spark, paths.output("files"), B.LOG_COLUMNS)
+    newest = B.files_in_force(log)
     wh = Warehouse(spark)
     staged = {}
     for feed in FEEDS.values():
         schema = T.StructType([*feed.raw_schema().fields, T.StructField("batch_id", T.LongType())])
         rows = read_output(spark, paths.output("rows_" + feed.name), schema)
-        fresh = rows.join(newest.withColumnRenamed("ruta", "archivo"), ["archivo", "batch_id"],
-                          "left_semi").select(*feed.column_names, "archivo")
-        replaced = applied.where(F.col("feed") == feed.name).select(
-            F.col("ruta").alias("archivo")).distinct()
+        fresh = rows.join(newest.select(F.col("ruta").alias("archivo"), F.col("batch").alias("batch_id")),
+                          ["archivo", "batch_id"], "left_semi").select(*feed.column_names, "archivo")
+        replaced = newest.where(F.col("feed") == feed.name).select(F.col("ruta").alias("archivo"))
         kept = tables.read_table(spark, root, feed.name).join(replaced, "archivo", "left_anti")
         staged[feed.name] = wh.stage(
             f"raw.{feed.table}", kept.select(*feed.column_names, "archivo").unionByName(fresh))
-    wh.stage("raw.applied_files", applied.select("ruta", "feed", "batch_id"))
+    wh.stage(B.LOG_TABLE, log)
+    wh.stage(B.REJECTED_TABLE, read_output(spark, paths.output("rejected"), B.REJECTED_COLUMNS))
     wh.publish()
     return staged["ventas"]
 

@@ -1,5 +1,6 @@
 """Dense numbering equals the single-task window, whatever the input partitioning."""
 
+import datetime as dt
 import random
 
 
@@ -66,13 +67,40 @@ def test_nested_ids_match_global_window(spark):
 
     df = _data(spark)
     order = ["k", "s", "v"]
-    got = sorted((tuple(r) for r in dense_row_ids_nested(df, "k", "s", order, "id")
+    got = sorted((tuple(r) for r in dense_row_ids_nested(df, ["k", "s"], order, "id")
                   .select("id", *order).collect()), key=lambda t: t[0])
     want = sorted((tuple(r) for r in window_row_ids(df, order, "id").select("id", *order)
                    .collect()), key=lambda t: t[0])
     assert got == want
 
 
+def test_sales_of_one_day_without_a_customer_are_numbered_in_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.facts import fact_ventas
+    from starmart.schemas import STOCK, VENTAS
+
+    rnd = random.Random(2)
+    day = dt.date(2025, 9, 1)
+    rows = [(rnd.choice([None, 1, 2, 3]), None if i % 50 else rnd.choice([7, 8]), day, rnd.choice([None, "A", *"BCDEFG"]), "X", i % 9, None, "f")
+            for i in range(4000)]
+    ventas = spark.createDataFrame(rows, VENTAS.raw_schema())
+    stock = spark.createDataFrame([(1, day, s, s, "kg", 1, 1, "f") for s in "ABCDEFG"], STOCK.raw_schema())
+    outlets = spark.createDataFrame([(i, i * 10) for i in (1, 2, 3)], "sucursal long, sucursal_id long")
+    customers = spark.createDataFrame([(7, 70, 1), (8, 80, 1)], "cliente long, cliente_id long, distribuidor long")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        found = fact_ventas(ventas, outlets, customers, stock.select("sku")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(key, "true")
+    assert len({r.task for r in found if r.cliente_id is None}) > 4
+    order = sorted(((r[1], r[3], r[0] and r[0] * 10, r[5]) for r in rows), key=lambda t: [(v is not None, v if v is not None else 0) for v in t])
+    got = [(r.cliente_id and r.cliente_id // 10, r.sku, r.sucursal_id, r.venta_unidades) for r in sorted(found, key=lambda r: r.venta_id)]
+    assert [r.venta_id for r in sorted(found, key=lambda r: r.venta_id)] == list(range(1, len(rows) + 1))
+    assert got == order
+
+
 def test_lower_median_matches_brute_force_with_a_hot_group(spark):
     from starmart.operators.stats import lower_median
 

@@ -70,6 +70,27 @@ def test_parser_matches_python_csv_on_made_up_files(spark):
     assert got == want
 
 
+def test_records_end_at_line_feeds_only(spark):
+    # Made up: an empty line, a lone carriage return, quoted line breaks, and a quote that is never closed.
+    texts = {"a.csv": 'x,y\r\n\r\n1,a\rb\n"q\r\nr",""\n\n', "b.csv": "x\n", "c.csv": "", "d.csv": "x", "e.csv": 'x\n1,"open\n2'}
+    found = {}
+    for r in L.parse_landing_records(spark.createDataFrame(
+            [(k, v, RECEIVED) for k, v in texts.items()], "ruta string, contenido string, recibido timestamp")).collect():
+        found.setdefault(r.ruta, []).append(r.fields)
+    assert found.pop("e.csv")[0] == ["x"]
+    assert found == {"a.csv": [["x", "y"], [None], ["1", "a\rb"], ["q\r\nr", None], [None]], "b.csv": [["x"]], "d.csv": [["x"]]}
+
+
+def test_master_dates_may_be_day_counts(spark):
+    line = ",".join({"fecha_alta": "20105", "fecha_baja": "-1", "deuda_vencida": "1.5"}.get(c, "") for c in MAESTRO.column_names)
+    row = L.load_feed(batch(spark, {"data/distribuidor_1/maestro/Maestro_20990101.csv": f"{MAESTRO.header}\n{line}\n"}), MAESTRO)
+    row = row.where("deuda_vencida = 1.5").first()
+    assert (row.fecha_alta, row.fecha_baja) == (dt.date(2025, 1, 17), dt.date(1969, 12, 31))
+    sale = batch(spark, {"data/distribuidor_1/ventas/Venta_Clientes_20990101.csv": f"{VENTAS.header}\n1,2,20105,P1,X,1,1\n"})
+    with pytest.raises(Exception, match="bad_value"):
+        L.load_feed(sale, VENTAS).collect()
+
+
 def test_combined_loader_rules(spark):
     rows = L.load_feed(batch(spark), VENTAS).collect()
     by_file = {}
@@ -191,13 +212,9 @@ def test_folder_reader_matches_table_loader(spark, scratch_dir):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write(text)
-    got = csvfiles.scan_feed_folder(spark, scratch_dir, VENTAS)
-    rows = sorted((r.sucursal, r.sku, r.venta_unidades, r.condicion_venta) for r in got.collect())
-    want = sorted((r.sucursal, r.sku, r.venta_unidades, r.condicion_venta)
-                  for r in L.load_feed(batch(spark).where(F.col("ruta").isin(list(good))),
-                                       VENTAS).collect())
-    assert rows == want
-    assert all(r.archivo.startswith("file:") for r in got.collect())
+    got = L.load_feed(csvfiles.landing_tree(spark, scratch_dir), VENTAS)
+    want = L.load_feed(batch(spark).where(F.col("ruta").isin(list(good))), VENTAS)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
 def test_empty_files_match_but_add_no_rows(spark):
@@ -232,6 +249,8 @@ def _python_verdict(ruta, text):
         if name == "DoubleType":
             return bool(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v))
         if name == "DateType":
+            if feed is MAESTRO and re.fullmatch(r"[+-]?[0-9]+", v):
+                return dt.date.min.toordinal() <= int(v) + dt.date(1970, 1, 1).toordinal() <= dt.date.max.toordinal()
             if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
                 return False
             try:

@@ -45,7 +45,7 @@ def test_reports_run_without_python_per_row(spark, data_dir, job):
 
 def test_nested_numbering_shuffles_rows_once_and_never_to_one_task(spark):
     df = spark.range(10_000).selectExpr("id % 37 AS d", "id % 101 AS c", "id AS v")
-    out = dense_row_ids_nested(df, "d", "c", ["d", "c", "v"], "rid")
+    out = dense_row_ids_nested(df, ["d", "c"], ["d", "c", "v"], "rid")
     jvm = spark.sparkContext._jvm
     lines = jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "simple").splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
