@@ -98,7 +98,7 @@ def _neighbours(batches):
     Adjacent rows are always paired, others when their order values mostly agree.
     A document that may share a key with one it is not paired with is also
     paired with itself. This includes the first and last key of a task, whose
-    other rows can be in the next one.
+    other rows can be in the next one. So a document without any pair shares no key.
     """
     rows = [np.empty(0, np.int64)] * 4
     first_key = None
@@ -110,37 +110,43 @@ def _neighbours(batches):
             continue
         first_key = key[0] if first_key is None else first_key
         values = place.view(np.uint8).reshape(-1, 8)
-        unmet = [doc[key == first_key]]
+        alone = [np.flatnonzero(key == first_key)]
         found = []
         for distance in range(1, min(REACH, len(key) - 1) + 1):
             at = np.flatnonzero(key[distance:] == key[:-distance]) + distance
             at = at[(at >= held) & (group[at] != group[at - distance])]
+            agree = (values[at] == values[at - distance]).sum(axis=1)
             if distance > 1:
-                agree = (values[at] == values[at - distance]).sum(axis=1) >= AGREEING
-                unmet += [doc[at[~agree]], doc[at[~agree] - distance]]
-                at = at[agree]
-            found.append(np.stack([doc[at], doc[at - distance]]))
+                apart = at[agree < AGREEING]
+                alone += [apart, apart - distance]
+                at, agree = at[agree >= AGREEING], agree[agree >= AGREEING]
+            found.append(np.stack([at, at - distance, agree]))
         far = np.flatnonzero(key[REACH + 1:] == key[:-REACH - 1])
-        unmet += [doc[far], doc[far + REACH + 1]]
+        alone += [far, far + REACH + 1]
         rows = [x[-REACH - 1:] for x in rows]
-        yield _pair_batch([*found, np.tile(np.concatenate(unmet), (2, 1))])
+        yield _pair_batch(doc, group, found, np.concatenate(alone))
     if len(rows[0]):
-        yield _pair_batch([np.tile(rows[2][rows[0] == rows[0][-1]], (2, 1))])
+        yield _pair_batch(*rows[2:], [], np.flatnonzero(rows[0] == rows[0][-1]))
 
 
-def _pair_batch(found: list[np.ndarray]) -> pa.RecordBatch:
-    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+def _pair_batch(doc: np.ndarray, group: np.ndarray, found: list[np.ndarray], alone: np.ndarray) -> pa.RecordBatch:
+    """Rows (a, b, group_a, group_b, agree, times) with a < b, or a = b for the rows ``alone``."""
+    left, right, agree = np.concatenate([*found, np.stack([alone, alone, np.full_like(alone, -1)])], axis=1)
+    swap = doc[left] > doc[right]
+    left, right = np.where(swap, right, left), np.where(swap, left, right)
+    pairs, times = np.unique(np.stack([doc[left], doc[right], group[left], group[right], agree]), axis=1, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (*pairs, times)], ["a", "b", "group_a", "group_b", "agree", "times"])
 
 
 def _close_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents of different ``group_id`` that lie close together in a table; a < b, with repeats.
+    """Pairs of documents of different ``group_id`` that lie close together in a table, with repeats.
 
-    Rows with a = b name the documents that may share a key with others they are not paired with.
+    ``agree`` counts the order values that they share there, ``times`` the tables. Rows with a = b name
+    the documents that may share a key with others they are not paired with.
     """
     return (map_batches(signed, _table_rows, "key long, place long, doc_id long, group_id long")
             .repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
-            .mapInArrow(_neighbours, "a long, b long"))
+            .mapInArrow(_neighbours, "a long, b long, group_a long, group_b long, agree long, times long"))
 
 
 def _sets(batch) -> dict:
@@ -153,7 +159,10 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = map_batches(docs.join(wanted, "doc_id", "left_semi"), _sets,
                        "doc_id long, shingles array<long>").checkpoint()
-    both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    # The partners of a text are listed first, so that its shingles are looked up once for each list, not for each partner.
+    listed = pairs.groupBy("b", F.pmod(F.xxhash64("a"), F.lit(4)).alias("part")).agg(F.collect_set("a").alias("others"))
+    both = (listed.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+            .select("b", "y", F.explode("others").alias("a"))
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .withColumn("shared", F.size(F.array_intersect("x", "y"))))
     union = F.size("x") + F.size("y") - F.col("shared")
@@ -218,6 +227,28 @@ def _possible_pairs(docs: DataFrame) -> DataFrame:
             .select(F.least("doc_id_0", "doc_id_1").alias("a"), F.greatest("doc_id_0", "doc_id_1").alias("b")).distinct())
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """(doc_id, group_id) after joining the groups of linked documents.
+
+    Links are first reduced to one for each pair of groups, so the search for
+    components never sees more rows than there are such pairs.
+    """
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("doc_id").alias(end), F.col("group_id").alias(f"group_{end}")), end)
+    ends = links.where("group_a != group_b").select(
+        F.least("group_a", "group_b").alias("u"), F.greatest("group_a", "group_b").alias("v")).distinct().checkpoint()
+    if ends.isEmpty():
+        return labels
+    joined = connected_components(ends, "u", "v").withColumnRenamed("node", "group_id")
+    return labels.join(joined, "group_id", "left").select("doc_id", F.coalesce("component", "group_id").alias("group_id")).checkpoint()
+
+
+def _of_different_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("doc_id").alias(end), F.col("group_id").alias(f"group_{end}")), end)
+    return pairs.where("group_a != group_b").select("a", "b").checkpoint()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents linked by near-equal texts.
 
@@ -228,10 +259,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets are one class from the start, so large groups of
     copies cost no comparisons. The first pass through the tables compares each
-    class with one partner. The second knows the groups found so far and compares
-    neighbours of different groups, so a large group of near copies is not
-    compared, or even listed, pair by pair. Documents with further partners
-    in a table then go through an exact join.
+    class with the partner that agrees with it most. The second leaves out
+    documents that share no key, knows the groups found so far and looks for
+    neighbours of different groups. Of each two groups one pair is compared first; the
+    others only if that did not join them, so a large group of near copies is
+    never compared pair by pair. Documents with further partners in a table then go
+    through an exact join.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -241,22 +274,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = signed.join(classes, "digest", "left").select("doc_id", "n_shingles", "first_id").checkpoint()
 
     firsts = filled.select("doc_id", "least").join(members.where("doc_id = first_id"), "doc_id", "left_semi")
-    first_pairs = (_close_pairs(firsts.withColumn("group_id", F.col("doc_id"))).where("a < b")
-                   .groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint())
-    links = _linked(docs, first_pairs).checkpoint()
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-    grouped = firsts.join(groups, "doc_id", "left").select(
-        "doc_id", "least", F.coalesce("component", "doc_id").alias("group_id"))
-    apart = _close_pairs(grouped).distinct().join(first_pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionAll(_linked(docs, apart.where("a < b"))).checkpoint()
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-
-    crowded = (apart.where("a = b").select(F.col("a").alias("doc_id")).join(groups, "doc_id", "left")
-               .select("doc_id", F.coalesce("component", "doc_id").alias("group_id")))
+    met = _close_pairs(firsts.withColumn("group_id", F.col("doc_id")))
+    both = F.array(*(F.struct(F.col(x).alias("doc_id"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    partners = (met.select("agree", F.inline(both)).groupBy("doc_id")
+                .agg(F.max(F.struct("agree", -F.col("other"))).alias("best"))
+                .select("doc_id", (-F.col("best.col2")).alias("other")).checkpoint())
+    first_pairs = (partners.where("doc_id != other")
+                   .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+    labels = _merged(partners.select("doc_id", F.col("doc_id").alias("group_id")), _linked(docs, first_pairs))
+
+    # Alike texts share dozens of tables. Those that met in one only and hardly agree there are either not alike,
+    # or lie apart in the others and are named by rows with a = b.
+    apart = (_close_pairs(firsts.join(labels, "doc_id")).groupBy("a", "b", "group_a", "group_b")
+             .agg(F.max("agree").alias("agree"), F.sum("times").alias("times"))
+             .where((F.col("a") == F.col("b")) | (F.col("agree") >= AGREEING) | (F.col("times") > 1)).join(first_pairs, ["a", "b"], "left_anti").checkpoint())
+    one_each = (apart.where("a < b").groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
+                .agg(F.max(F.struct("agree", "a", "b")).alias("pair")).select("pair.a", "pair.b").checkpoint())
+    labels = _merged(labels, _linked(docs, one_each))
+    still_apart = apart.where("a < b").select("a", "b").join(one_each, ["a", "b"], "left_anti")
+    labels = _merged(labels, _linked(docs, _of_different_groups(still_apart, labels)))
+
+    crowded = labels.join(apart.where("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
     further = _possible_pairs(docs.join(crowded, "doc_id")).join(apart, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionAll(_linked(docs, further)).checkpoint()
-    groups = connected_components(links, "a", "b")
+    labels = _merged(labels, _linked(docs, further))
 
-    return (members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-            .withColumn("component_id", F.coalesce("component", "first_id", "doc_id"))
+    return (members.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+            .withColumn("component_id", F.coalesce("group_id", "first_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
