@@ -24,6 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,11 +155,8 @@ def _sets(batch) -> dict:
             "shingles": [shingle_set(t).view(np.int64) for t in text_bytes(batch.column("text"))]}
 
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _linked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have similarity 0.75 or more."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = map_batches(docs.join(wanted, "doc_id", "left_semi"), _sets,
-                       "doc_id long, shingles array<long>").checkpoint()
     # The partners of a text are listed first, so that its shingles are looked up once for each list, not for each partner.
     listed = pairs.groupBy("b", F.pmod(F.xxhash64("a"), F.lit(4)).alias("part")).agg(F.collect_set("a").alias("others"))
     both = (listed.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -169,9 +167,14 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * F.col("shared") >= 75 * union).select("a", "b")
 
 
+def _shingles(batch) -> list[np.ndarray]:
+    column = batch.column("shingles")
+    ends = np.cumsum(pc.list_value_length(column).to_numpy())
+    return np.split(column.flatten().to_numpy().view(np.uint64), ends[:-1])
+
+
 def _cells(batch) -> dict:
-    shingles = np.concatenate([shingle_set(t) for t in text_bytes(batch.column("text"))])
-    cell, times = np.unique(shingles >> np.uint64(64 - CELL_BITS), return_counts=True)
+    cell, times = np.unique(np.concatenate(_shingles(batch)) >> np.uint64(64 - CELL_BITS), return_counts=True)
     return {"cell": cell.astype(np.int64), "times": times}
 
 
@@ -179,7 +182,7 @@ def _size_bin(n: np.ndarray) -> np.ndarray:
     return (10 * np.log(np.maximum(n, 1))).astype(np.int64)
 
 
-def _possible_pairs(docs: DataFrame) -> DataFrame:
+def _possible_pairs(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of different ``group_id`` that hold every one with similarity 0.75 or more; a < b.
 
     Shingles are sorted by the count of their cell, a part of their hash, and
@@ -190,15 +193,13 @@ def _possible_pairs(docs: DataFrame) -> DataFrame:
     larger one looks only under sizes that it can still reach.
     """
     common = np.zeros(1 << CELL_BITS, np.int64)
-    for row in map_batches(docs.select("text"), _cells, "cell long, times long").groupBy("cell").agg(
+    for row in map_batches(sets.select("shingles"), _cells, "cell long, times long").groupBy("cell").agg(
             F.sum("times").alias("times")).collect():
         common[row["cell"]] = row["times"]
 
     def entries(batch) -> dict:
         parts = [np.empty((0, 7), np.int64)]
-        for doc_id, group, text in zip(batch.column("doc_id").to_pylist(), batch.column("group_id").to_pylist(),
-                                       text_bytes(batch.column("text"))):
-            shingles = shingle_set(text)
+        for doc_id, group, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("group_id").to_pylist(), _shingles(batch)):
             times, n = common[shingles >> np.uint64(64 - CELL_BITS)], len(shingles)
             order = np.lexsort((shingles, times))
             left = n - np.arange(n)
@@ -214,7 +215,7 @@ def _possible_pairs(docs: DataFrame) -> DataFrame:
                                        np.full(len(left), n), left], 1)[wanted])
         return dict(zip(("larger", "shingle", "size", "doc_id", "group_id", "n", "left"), np.concatenate(parts).T))
 
-    found = map_batches(docs, entries, "larger int, shingle long, size int, doc_id long, group_id long, n long, left long",
+    found = map_batches(sets, entries, "larger int, shingle long, size int, doc_id long, group_id long, n long, left long",
                         rows=64).checkpoint()
     small, large = (found.where(F.col("larger") == i).select(
         "shingle", "size", *(F.col(c).alias(f"{c}_{i}") for c in ("doc_id", "group_id", "n", "left"))) for i in (0, 1))
@@ -279,9 +280,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     partners = (met.select("agree", F.inline(both)).groupBy("doc_id")
                 .agg(F.max(F.struct("agree", -F.col("other"))).alias("best"))
                 .select("doc_id", (-F.col("best.col2")).alias("other")).checkpoint())
+    # Only texts that share a key are ever compared. Their shingles are written once.
+    sets = map_batches(docs.join(partners, "doc_id", "left_semi"), _sets, "doc_id long, shingles array<long>").checkpoint()
     first_pairs = (partners.where("doc_id != other")
                    .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
-    labels = _merged(partners.select("doc_id", F.col("doc_id").alias("group_id")), _linked(docs, first_pairs))
+    labels = _merged(partners.select("doc_id", F.col("doc_id").alias("group_id")), _linked(sets, first_pairs))
 
     # Alike texts share dozens of tables. Those that met in one only and hardly agree there are either not alike,
     # or lie apart in the others and are named by rows with a = b.
@@ -290,13 +293,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .where((F.col("a") == F.col("b")) | (F.col("agree") >= AGREEING) | (F.col("times") > 1)).join(first_pairs, ["a", "b"], "left_anti").checkpoint())
     one_each = (apart.where("a < b").groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
                 .agg(F.max(F.struct("agree", "a", "b")).alias("pair")).select("pair.a", "pair.b").checkpoint())
-    labels = _merged(labels, _linked(docs, one_each))
+    labels = _merged(labels, _linked(sets, one_each))
     still_apart = apart.where("a < b").select("a", "b").join(one_each, ["a", "b"], "left_anti")
-    labels = _merged(labels, _linked(docs, _of_different_groups(still_apart, labels)))
+    labels = _merged(labels, _linked(sets, _of_different_groups(still_apart, labels)))
 
     crowded = labels.join(apart.where("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    further = _possible_pairs(docs.join(crowded, "doc_id")).join(apart, ["a", "b"], "left_anti").checkpoint()
-    labels = _merged(labels, _linked(docs, further))
+    further = _possible_pairs(sets.join(crowded, "doc_id")).join(apart, ["a", "b"], "left_anti").checkpoint()
+    labels = _merged(labels, _linked(sets, further))
 
     return (members.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
             .withColumn("component_id", F.coalesce("group_id", "first_id", "doc_id"))
