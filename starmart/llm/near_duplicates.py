@@ -290,7 +290,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # or lie apart in the others and are named by rows with a = b.
     apart = (_close_pairs(firsts.join(labels, "doc_id")).groupBy("a", "b", "group_a", "group_b")
              .agg(F.max("agree").alias("agree"), F.sum("times").alias("times"))
-             .where((F.col("a") == F.col("b")) | (F.col("agree") >= AGREEING) | (F.col("times") > 1)).join(first_pairs, ["a", "b"], "left_anti").checkpoint())
+             .where((F.col("a") == F.col("b")) | (F.col("agree") >= AGREEING) | (F.col("times") > 1)).checkpoint())
     one_each = (apart.where("a < b").groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
                 .agg(F.max(F.struct("agree", "a", "b")).alias("pair")).select("pair.a", "pair.b").checkpoint())
     labels = _merged(labels, _linked(sets, one_each))
