@@ -1,16 +1,16 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
-Every word is seen as two units, its first and its last three bytes, which
-also describe words never met before. A unit has a fixed sparse random index
-vector; its word vector is the sum of the index vectors around its occurrences.
-A document is the mean and the spread of its word vectors. A network with one
-hidden layer turns them into a score, and a temperature fitted on documents it
-did not learn from makes the score a calibrated probability.
+Every word has a fixed sparse random index vector, drawn from its hash. Its word
+vector is the direction of the summed index vectors of the words next to it. The
+first and the last three bytes of words have such vectors too; they stand in for
+words that the model does not know. A document is the mean and the spread of its
+word vectors. A network with one hidden layer turns them into a score, and a
+temperature fitted on documents it did not learn from makes the score a
+calibrated probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,105 +19,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.labelled import training_sample
-from starmart.llm.texts import map_batches, text_bytes
+from starmart.llm.texts import map_batches, mixed, text_bytes, word_hashes
+from starmart.session import ensure_checkpoint_dir
 
 SAMPLE = 4_000
-UNITS = 4096
+VOCABULARY = 1 << 16
 SIZE = 48
 HIDDEN = 24
-CHUNK_BYTES = 1 << 20
-_REPEAT = 2 * UNITS
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PART = 1 << 16
+# Words hold no white space, so these keys differ from all words.
+_REPEATED = word_hashes([b" "])[0]
 
 
-def _bytes_at(data: np.ndarray, at: np.ndarray, step: int, length: np.ndarray) -> np.ndarray:
-    """Up to three bytes of each word from ``at`` on, as one integer."""
-    code = data[at].astype(np.uint32)
-    for i in (1, 2):
-        code |= np.where(length > i, data[at + np.where(length > i, i * step, 0)], 0).astype(np.uint32) << np.uint32(8 * i)
-    return code
+def own_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash of each whole word; a word that repeats the one before it counts as a repetition."""
+    hashes = word_hashes(words)
+    return np.where(np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)], _REPEATED, hashes)
 
 
-def word_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(units, documents): two units for each word of the joined texts, and the text it belongs to.
+def end_hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first and of the last three bytes of each word."""
+    return word_hashes([b" " + w[:3] for w in words]), word_hashes([w[-3:] + b" " for w in words])
+
+
+def index_vectors(hashes: np.ndarray) -> np.ndarray:
+    """Sparse random vectors: up to six places of each are 1 or -1."""
+    out, bits, rows = np.zeros((len(hashes), SIZE), np.int8), mixed(hashes), np.arange(len(hashes))
+    for _ in range(6):
+        out[rows, (bits >> np.uint64(1)) % np.uint64(SIZE)] = (bits & np.uint64(1)).astype(np.int8) * 2 - 1
+        bits = mixed(bits)
+    return out
 
-    A word that repeats the one before it has the repetition as its first unit.
-    """
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    start, end = edges[::2], edges[1::2]
-    length = end - start
-    first, last = _bytes_at(data, start, 1, length), _bytes_at(data, end - 1, -1, length)
-    units = np.stack([(first * np.uint32(2654435761)) >> np.uint32(20),
-                      ((last * np.uint32(2246822519)) >> np.uint32(20)) + np.uint32(UNITS)], 1).astype(np.int64)
-    document = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, side="right")
-    same = (first[1:] == first[:-1]) & (last[1:] == last[:-1]) & (length[1:] == length[:-1]) & (document[1:] == document[:-1])
-    units[1:, 0][same] = _REPEAT
-    return units, document
-
-
-def _in_chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size > CHUNK_BYTES:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
-def word_vectors(texts: list[bytes]) -> np.ndarray:
-    """Random indexing: the direction of the summed index vectors of the neighbouring words."""
-    rng = np.random.default_rng(11)
-    index = rng.choice(np.array([-1, 0, 1], np.float32), (_REPEAT + 1, SIZE), p=[0.1, 0.8, 0.1])
-    vectors = np.zeros((_REPEAT + 1, SIZE))
-    for chunk in _in_chunks(texts):
-        units, document = word_units(chunk)
-        own = index[units].sum(axis=1)
-        near = np.zeros_like(own)
-        joined = (document[1:] == document[:-1])[:, None]
-        near[1:] += own[:-1] * joined
-        near[:-1] += own[1:] * joined
-        for k in range(SIZE):
-            for side in (0, 1):
-                vectors[:, k] += np.bincount(units[:, side], weights=near[:, k], minlength=_REPEAT + 1)
-    norm = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.where(norm > 0, vectors / np.maximum(norm, 1e-9), index / np.sqrt(SIZE / 5)).astype(np.float32)
-
-
-def document_vectors(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of each text's word vectors; zeros for a text without words."""
-    pooled = []
-    both = np.concatenate([vectors, vectors ** 2], axis=1)
-    for chunk in _in_chunks(texts):
-        units, document = word_units(chunk)
-        cells = (document[:, None] * (_REPEAT + 1) + units).ravel()
-        counts = np.bincount(cells, minlength=len(chunk) * (_REPEAT + 1)).reshape(len(chunk), -1).astype(np.float32)
-        sums = counts @ both / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        mean, square = sums[:, :SIZE], sums[:, SIZE:]
-        pooled.append(np.concatenate([mean, np.sqrt(np.maximum(square - mean ** 2, 0))], axis=1))
-    return np.concatenate(pooled)
+
+def _contexts(batch) -> dict:
+    """Summed index vectors of the neighbours of every word and word end in a batch of texts."""
+    units, near = [], []
+    for text in text_bytes(batch.column("text")):
+        words = text.split()
+        index = np.pad(index_vectors(word_hashes(words)), ((1, 1), (0, 0)))
+        units.append(np.stack([own_hashes(words), *end_hashes(words)]))
+        near.append(index[:-2] + index[2:])
+    units, near = np.concatenate(units, axis=1), np.concatenate(near)
+    known, place = np.unique(units, return_inverse=True)
+    sums = {f"v{k}": sum(np.bincount(p, near[:, k], len(known)) for p in place.reshape(units.shape)) for k in range(SIZE)}
+    return {"unit": known.view(np.int64), "times": np.bincount(place.ravel(), minlength=len(known)), **sums}
 
 
 @dataclass
 class QualityModel:
-    """Word vectors and network weights; ``score`` gives the probability of label 1."""
+    """Word vectors by ascending hash, then a row of zeros, and network weights; ``score`` gives the probability of label 1."""
 
+    known: np.ndarray
     vectors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
     temperature: float = 1.0
 
+    def _rows(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.known, hashes)
+        return np.where(np.append(self.known, 0)[at] == hashes, at, len(self.known))
+
+    def word_vectors(self, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
+        """A vector for each word: its own, or the mean of those of its ends."""
+        rows = self._rows(hashes)
+        found = self.vectors[rows]
+        missing = np.flatnonzero(rows == len(self.known))
+        first, last = end_hashes([words[i] for i in missing])
+        found[missing] = (self.vectors[self._rows(first)] + self.vectors[self._rows(last)]) / 2
+        return found
+
+    def document_vectors(self, texts: list[bytes]) -> np.ndarray:
+        """Mean and spread of each text's word vectors; zeros for a text without words."""
+        pooled = np.zeros((len(texts), 2 * SIZE), np.float32)
+        for row, text in zip(pooled, texts):
+            words = text.split()
+            hashes = own_hashes(words)
+            for at in range(0, len(words), PART):
+                vectors = self.word_vectors(words[at:at + PART], hashes[at:at + PART])
+                row[:SIZE] += vectors.sum(axis=0)
+                row[SIZE:] += np.einsum("ij,ij->j", vectors, vectors)
+            row /= max(1, len(words))
+        pooled[:, SIZE:] = np.sqrt(np.maximum(pooled[:, SIZE:] - pooled[:, :SIZE] ** 2, 0))
+        return pooled
+
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.weights
         return np.tanh((pooled - self.centre) / self.scale @ w1 + b1) @ w2 + b2
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        z = self.logits(document_vectors(texts, self.vectors)) / self.temperature
+        z = self.logits(self.document_vectors(texts)) / self.temperature
         return 1 / (1 + np.exp(-np.clip(z, -30, 30).astype(np.float64)))
 
 
@@ -140,18 +131,31 @@ def _fit(pooled: np.ndarray, labels: np.ndarray, model: QualityModel, rounds: in
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE) -> QualityModel:
     """Fit on at most ``rows`` labelled documents; without any, every score is 0.5.
 
-    The bounded sample is fitted on the driver. A fifth of it sets the temperature.
+    Spark sums the neighbours of all words of the sample. The ``VOCABULARY`` most
+    frequent words and word ends get vectors. Only these and one vector for each
+    document reach the driver, which fits the network. A fifth of the documents
+    sets the temperature.
     """
-    sample = training_sample(docs, labels, label, rows).toPandas().sort_values("doc_id")
-    texts = [(t or "").encode() for t in sample["text"]]
-    y = sample["label"].to_numpy(np.float64)
-    vectors = word_vectors(texts)
+    ensure_checkpoint_dir(docs.sparkSession)
+    sample = training_sample(docs, labels, label, rows).checkpoint()
+    places = [f"v{k}" for k in range(SIZE)]
+    words = (map_batches(sample.select("text").coalesce(8), _contexts, f"unit long, times long, {' long, '.join(places)} long")
+             .groupBy("unit").agg(F.sum("times").alias("times"), *[F.sum(p).alias(p) for p in places])
+             .orderBy(F.desc("times"), "unit").limit(VOCABULARY).toPandas())
+    known = words["unit"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    vectors = words[places].to_numpy(np.float32)[order]
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     rng = np.random.default_rng(3)
     weights = [rng.normal(0, 0.1, (2 * SIZE, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
-    model = QualityModel(vectors, np.zeros(2 * SIZE), np.ones(2 * SIZE), weights)
-    if not len(y):
+    model = QualityModel(known[order], np.pad(vectors, ((0, 1), (0, 0))), np.zeros(2 * SIZE), np.ones(2 * SIZE), weights)
+    pooled_texts = map_batches(sample, lambda batch: {
+        "doc_id": batch.column("doc_id"), "label": batch.column("label"),
+        "pooled": list(model.document_vectors(text_bytes(batch.column("text"))))}, "doc_id long, label double, pooled array<float>")
+    learned = pooled_texts.toPandas().sort_values(["doc_id", "label"])
+    if learned.empty:
         return model
-    pooled = document_vectors(texts, vectors)
+    y, pooled = learned["label"].to_numpy(np.float64), np.stack(learned["pooled"])
     model.centre, model.scale = pooled.mean(axis=0), pooled.std(axis=0) + 1e-4
     weights[2] = rng.normal(0, 0.1, HIDDEN)
     test = np.arange(len(y)) % 5 == 4

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from starmart.llm.labelled import held_out
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.quality_model import fit_quality_model, score_quality
@@ -65,6 +67,21 @@ def test_quality_on_held_out_documents(spark):
     assert (found[900].n_words, found[900].base_failed, found[902].n_repeat_words, found[902].kept) == (0, True, 120, False)
 
 
+def test_quality_sees_whole_words(spark):
+    """Made-up words of both kinds differ only in the middle; one text is very long, one row is repeated."""
+    rng = random.Random(9)
+    text = lambda good, n: " ".join(rng.choice(("international", "intentional") if good else ("internal", "interval")) for _ in range(n))
+    rows = [(i, text(i % 2, 60), "x") for i in range(300)] + [(1000, text(1, 150_000), "x"), (1001, text(0, 60), "x")]
+    docs = spark.createDataFrame(rows + rows[-1:], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    model = fit_quality_model(docs, labels)
+    one, other = model.document_vectors([b"international", b"internal"])
+    assert abs(one - other).max() > 0.01
+    found = [(r.doc_id, r.score >= 0.3) for r in score_quality(docs, model).where(held_out("doc_id") | F.expr("doc_id >= 1000")).collect()]
+    assert sorted(found)[-3:] == [(1000, True), (1001, False), (1001, False)]
+    assert all(good == (i % 2 == 1) for i, good in found if i < 1000)
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     assert near_duplicates(docs).count() == 0
