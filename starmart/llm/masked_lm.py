@@ -2,7 +2,8 @@
 
 Words fall into ``CLASSES`` classes: the most frequent words of the corpus have
 one each, all others share the rest by their endings. A small network predicts
-the class of a word from the two words before and the two after it. The score of
+the class of a word from the two words before and the two after it, in two steps:
+a group of classes, then the class within the group. The score of
 a word is the log-probability of its class plus that of the word within its class,
 its share of the class in the whole corpus; a document's score is the sum over its words.
 """
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from starmart.llm.texts import map_batches, text_bytes
 from starmart.session import ensure_checkpoint_dir
 
-CLASSES = 256
+GROUPS = 16
+CLASSES = GROUPS * GROUPS
 OWN = 192
 EDGE = CLASSES
 INPUT, HIDDEN = 12, 32
@@ -29,7 +31,7 @@ COMMON = 50_000
 MIXED_WORDS = 1 << 16
 ROUNDS = 3
 _PLACES = (-2, -1, 1, 2)
-_SHAPES = [(CLASSES + 1, INPUT), (4 * INPUT, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+_SHAPES = [(CLASSES + 1, INPUT), (4 * INPUT, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES + GROUPS), (CLASSES + GROUPS,)]
 _ENDS = np.cumsum([0, *(int(np.prod(s)) for s in _SHAPES)])
 
 
@@ -53,30 +55,46 @@ def windows(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[2 + p:2 + p + len(classes)] for p in _PLACES], 1)
 
 
-def _forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden values and log-probabilities of all classes."""
+def _forward(weights: list[np.ndarray], around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Inputs, hidden values, and for each word the two steps to its class.
+
+    ``steps`` are the rows of outputs that the steps choose from, and ``logs`` the log-probabilities of
+    these outputs. Row 0 holds the groups and row g + 1 the classes of group g.
+    """
     vectors, w1, b1, w2, b2 = weights
     x = vectors[around].reshape(len(around), -1)
     hidden = np.tanh(x @ w1 + b1)
-    z = hidden @ w2 + b2
-    z -= z.max(axis=1, keepdims=True)
-    return x, hidden, z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+    steps = np.arange(len(target)) * (GROUPS + 1) + np.stack([np.zeros_like(target), target // GROUPS + 1])
+    logs = (hidden @ w2 + b2).reshape(-1, GROUPS)[steps]
+    logs -= logs.max(axis=2, keepdims=True)
+    logs -= np.log(np.exp(logs).sum(axis=2, keepdims=True))
+    return x, hidden, steps, logs
+
+
+def class_logs(weights: list[np.ndarray], around: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of each word's class."""
+    logs, rows = _forward(weights, around, target)[3], np.arange(len(target))
+    return logs[0, rows, target // GROUPS] + logs[1, rows, target % GROUPS]
 
 
 def train_step(flat: np.ndarray, around: np.ndarray, target: np.ndarray, rate: float) -> None:
     """One step of gradient descent on the cross-entropy, in place."""
     vectors, w1, b1, w2, b2 = weights = _unpacked(flat)
-    x, hidden, logs = _forward(weights, around)
-    error = np.exp(logs)
-    error[np.arange(len(target)), target] -= 1
-    error *= rate / len(target)
+    x, hidden, steps, logs = _forward(weights, around, target)
+    chosen, rows = np.exp(logs), np.arange(len(target))
+    chosen[0, rows, target // GROUPS] -= 1
+    chosen[1, rows, target % GROUPS] -= 1
+    error = np.zeros((len(target) * (GROUPS + 1), GROUPS), np.float32)
+    error[steps] = chosen * (rate / len(target))
+    error = error.reshape(len(target), -1)
     back = (error @ w2.T) * (1 - hidden ** 2)
     inputs = (back @ w1.T).reshape(-1, INPUT)
     w2 -= hidden.T @ error
     b2 -= error.sum(axis=0)
     w1 -= x.T @ back
     b1 -= back.sum(axis=0)
-    np.subtract.at(vectors, around.ravel(), inputs)
+    # One index for each number is several times faster than one for each row.
+    np.subtract.at(vectors.reshape(-1), (around.reshape(-1, 1) * INPUT + np.arange(INPUT)).ravel(), inputs.ravel())
 
 
 def _examples(batches: Iterator[pa.RecordBatch], own: dict[bytes, int]) -> Iterator[np.ndarray]:
@@ -150,8 +168,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             around, total = windows(classes), sum(shares.get(w, 0.0) for w in words)
             for at in range(0, len(classes), 4096):
                 part = classes[at:at + 4096]
-                logs = _forward(weights, around[at:at + 4096])[2]
-                total += float(logs[np.arange(len(part)), part].sum())
+                total += float(class_logs(weights, around[at:at + 4096], part).sum())
             n_words.append(len(classes))
             sums.append(total)
             keys.append(_text_key(text))

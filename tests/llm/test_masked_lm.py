@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from starmart.llm import masked_lm
@@ -33,5 +34,16 @@ def test_a_common_word_is_likelier_than_a_rare_one_of_its_class(spark, monkeypat
     assert found[100].log_likelihood - found[200].log_likelihood == pytest.approx(math.log(20 / 2), abs=1e-4)
 
 
+def test_class_probabilities_sum_to_one_and_learning_raises_them():
+    rng = np.random.default_rng(1)
+    flat = rng.normal(0, 0.5, masked_lm._ENDS[-1]).astype(np.float32)
+    around, every = np.tile(rng.integers(0, 256, 4), (256, 1)), np.arange(256)
+    logs = masked_lm.class_logs(masked_lm._unpacked(flat), around, every)
+    assert np.exp(logs.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+    masked_lm.train_step(flat, around[:128], np.full(128, 37), 0.1)
+    after = masked_lm.class_logs(masked_lm._unpacked(flat), around, every)
+    assert after[37] > logs[37] and np.exp(after.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_no_texts(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
