@@ -55,7 +55,10 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of samples on which two fingerprints agree; two empty ones are alike."""
+    """Share of samples on which two fingerprints agree; two empty ones are alike.
+
+    It estimates their similarity with a standard error of up to 0.09.
+    """
     same = sum((F.substring(one, 8 * i + 1, 8) == F.substring(other, 8 * i + 1, 8)).cast("int") for i in range(SAMPLES))
     return F.when((one == "") | (other == ""), (one == other).cast("double")).otherwise(same / F.lit(float(SAMPLES)))
 
@@ -63,14 +66,16 @@ def likeness(one: Column, other: Column) -> Column:
 def next_ids(docs: DataFrame) -> DataFrame:
     """(doc_id, next_id): the following doc_id in ascending order, and the first one after the last.
 
-    Ids are cut into at most 4096 ranges of equal width. The successor is found
-    within each range, and only the ends of the ranges are ordered in one task.
+    Ids are cut into ranges of about equal numbers of rows, however they are spread.
+    The successor is found within each range, and only the ends of the ranges, one
+    row for each partition, are ordered in one task.
     """
-    ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    low, width = ends.low or 0, ((ends.high or 0) - (ends.low or 0)) // 4096 + 1
-    ids = docs.select("doc_id", F.floor((F.col("doc_id") - low) / width).alias("range"))
+    # The ranges come from a sample, so they are written once; a repeated task could cut them differently.
+    ids = (docs.select("doc_id").repartitionByRange("doc_id")
+           .select("doc_id", F.spark_partition_id().alias("range")).checkpoint())
     firsts = ids.groupBy("range").agg(F.min("doc_id").alias("first"))
-    after = firsts.select("range", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.lit(low)).alias("after"))
+    after = firsts.select("range", F.coalesce(F.lead("first").over(Window.orderBy("range")),
+                                              F.min("first").over(Window.partitionBy())).alias("after"))
     inside = F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
     return (ids.withColumn("next_id", inside).join(F.broadcast(after), "range")
             .select("doc_id", F.coalesce("next_id", "after").alias("next_id")))

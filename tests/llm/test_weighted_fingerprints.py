@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
-from starmart.llm.weighted_fingerprints import compare_with_edits
+from starmart.llm.weighted_fingerprints import compare_with_edits, next_ids
 
 
 def _similarity(a: str, b: str) -> float:
@@ -33,5 +33,14 @@ def test_likeness_estimates_similarity(spark):
     assert found[1000].fingerprint == "" == found[1002].fingerprint and found[1000].near_next == 1
 
 
+def test_next_ids_of_hashed_and_far_ids(spark):
+    rng = random.Random(3)
+    hashed = [rng.randrange(-2**63, 2**63) for _ in range(3000)] + [-2**63, 2**63 - 1]
+    for ids in (hashed, [*range(5000), 2**62], [7]):
+        order = sorted(ids)
+        found = next_ids(spark.createDataFrame([(i,) for i in ids], "doc_id long")).collect()
+        assert {r.doc_id: r.next_id for r in found} == dict(zip(order, order[1:] + order[:1])) and len(found) == len(ids)
+
+
 def test_no_documents(spark):
     assert compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
