@@ -21,6 +21,7 @@ texts that only quote the same passage never meet, however many they are.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -304,3 +305,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (members.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
             .withColumn("component_id", F.coalesce("group_id", "first_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: one document of each group, with all its columns.
+
+    It is the one with the smallest doc_id. Rows equal in doc_id and text count once.
+    Rows without a doc_id, and different texts of one doc_id, are documents of their
+    own, told apart by a hash of both. Null texts and texts without words stay.
+    """
+    spark, key = docs.sparkSession, f"key_{uuid.uuid4().hex}"
+    # Read back from a table, the ids have a known size: Spark broadcasts them only if they are few.
+    path = f"{ensure_checkpoint_dir(spark)}/repeated-ids-{uuid.uuid4()}"
+    docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    own = F.xxhash64("doc_id", "text")
+    keyed = (docs.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti").withColumn(key, F.col("doc_id"))
+             .unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(key, own))
+             .unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]).withColumn(key, own)))
+    kept = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)

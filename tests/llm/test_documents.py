@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from starmart.llm.labelled import held_out
-from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from starmart.llm.quality_model import fit_quality_model, score_quality
 from starmart.llm.quality_rules import apply_quality_rules, fit_quality_rules
 
@@ -44,6 +44,18 @@ def test_near_duplicates_against_all_pairs(spark):
         i: (len(sets[i]), find(i), find(i) == i) for i in texts}
 
 
+def test_dropping_near_duplicates_with_null_and_repeated_ids(spark):
+    rng = random.Random(7)
+    a, b, c, d = (" ".join(_words(rng, 40)) for _ in range(4))
+    rows = [(1, a, "x"), (2, a + " end", "x"), (3, b, "x"), (3, b, "x"), (4, c, "x"), (4, d, "x"), (5, None, "x"), (6, "", "x"),
+            (None, " ".join(_words(rng, 40)), "x"), (None, None, "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    found = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    expected = [r for i, r in enumerate(rows) if i not in (1, 3, 10)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_a_passage_links_all_texts_that_quote_it(spark):
     rng = random.Random(6)
     passage = " ".join(_words(rng, 104))
