@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.quality_model import fit_quality_model, quality_column
 from starmart.llm.quality_rules import fit_quality_rules, passes_rules
@@ -36,7 +36,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
