@@ -331,7 +331,8 @@ def stream_ingest_landing(spark: SparkSession, root: str,
          .option("checkpointLocation", paths.checkpoint("ingest"))
          .trigger(availableNow=True).start())
     _run(q)
-    log = read_output(spark, paths.output("files"), B.LOG_COLUMNS)
+    # Tables that batch jobs write too: without the column of the stream's own folders.
+    log = read_output(spark, paths.output("files"), B.LOG_COLUMNS).drop("batch_id")
     newest = B.files_in_force(log)
     wh = Warehouse(spark)
     staged = {}
@@ -345,7 +346,7 @@ def stream_ingest_landing(spark: SparkSession, root: str,
         staged[feed.name] = wh.stage(
             f"raw.{feed.table}", kept.select(*feed.column_names, "archivo").unionByName(fresh))
     wh.stage(B.LOG_TABLE, log)
-    wh.stage(B.REJECTED_TABLE, read_output(spark, paths.output("rejected"), B.REJECTED_COLUMNS))
+    wh.stage(B.REJECTED_TABLE, read_output(spark, paths.output("rejected"), B.REJECTED_COLUMNS).drop("batch_id"))
     wh.publish()
     return staged["ventas"]
 

@@ -61,3 +61,12 @@ def test_ingest_stream_equals_incremental_load(spark, split_feeds, tmp_path):
     assert _rows(got) == _rows(want)
     again = S.stream_ingest_landing(spark, split, 1, str(tmp_path))
     assert _rows(again) == _rows(got)
+
+
+def test_ingest_stream_can_follow_a_batch_load(spark, split_feeds, tmp_path):
+    """Both write the same log and rejected files, so either can replace the other's tables."""
+    _, split = split_feeds
+    landing_jobs.incremental_load_landing(spark, split)
+    tables_of_batch = {name: spark.table(name).columns for name in ("raw.landing_log", "raw.rejected_files")}
+    S.stream_ingest_landing(spark, split, 1, str(tmp_path))
+    assert {name: spark.table(name).columns for name in tables_of_batch} == tables_of_batch
