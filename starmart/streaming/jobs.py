@@ -11,8 +11,8 @@ therefore neither skips nor repeats work. Each job runs with an
 * ``stream_weekly_sales``: lines on time relative to their file date are
   aggregated per week and distributor (update mode); later lines go to a side
   output.
-* ``stream_stockout_alerts`` / ``stream_debt_alerts``: per-key state with
-  ``applyInPandasWithState``. Late rows re-order a key's history, so each
+* ``stream_stockout_alerts`` / ``stream_debt_alerts``: each key's rows are kept
+  as aggregation state. Late rows re-order a key's history, so each
   update re-judges the key and replaces its alerts.
 * ``stream_ingest_landing``: landing files judged and parsed per micro-batch,
   upserted into the raw tables by file path.
@@ -20,15 +20,11 @@ therefore neither skips nor repeats work. Each job runs with an
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart.functions.dates import week_start
 from starmart.functions.paths import canonical_file, distributor_from_path, file_date_from_path
@@ -37,7 +33,6 @@ from starmart.schemas import FEEDS, MAESTRO, STOCK, VENTAS
 from starmart.sources import batches as B
 from starmart.sources import landing as L
 from starmart.sources import tables
-from starmart.session import ship_python_code
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sources import StreamPaths, read_output, table_stream, use_rocksdb_state
 
@@ -122,84 +117,39 @@ def stream_weekly_sales(spark: SparkSession, root: str, max_files_per_trigger: i
 
 # -- keyed alerts with per-key state ------------------------------------------------
 
-def _to_json_value(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if isinstance(v, (dt.date, Decimal)):
-        return str(v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _from_json_value(v, kind: str):
-    if v is None:
-        return None
-    if kind == "date":
-        return dt.date.fromisoformat(v)
-    if kind == "decimal":
-        return Decimal(v)
-    return v
-
-
-def _rows_state(state, columns: dict[str, str]) -> list[dict]:
-    if not state.exists:
-        return []
-    raw = json.loads(state.get[0])
-    return [{c: _from_json_value(r.get(c), k) for c, k in columns.items()} for r in raw]
-
-
-def _save_rows(state, rows: list[dict], columns: dict[str, str]) -> None:
-    state.update((json.dumps([{c: _to_json_value(r[c]) for c in columns} for r in rows]),))
-
-
-def _null_low(v):
-    return (v is not None, v if v is not None else 0)
-
-
-STOCK_STATE_COLUMNS = {"fecha_cierre": "date", "_fd": "date", "archivo": "str",
-                       "stock": "int", "distribuidor": "int"}
-STOCKOUT_SCHEMA = T.StructType([
-    T.StructField("sucursal", T.LongType()), T.StructField("sku", T.StringType()),
-    T.StructField("fecha_cierre", T.DateType()), T.StructField("prev_stock", T.LongType()),
-    T.StructField("stock", T.LongType())])
-
-
-def stockout_alerts_for_key(rows: list[dict]) -> list[tuple]:
-    """(fecha_cierre, prev_stock, stock) alerts of one outlet and SKU, from all its counts."""
-    best: dict = {}
-    for r in rows:
-        rank = tuple(_null_low(r[c]) for c in ("_fd", "archivo", "stock", "distribuidor"))
-        if r["fecha_cierre"] not in best or rank > best[r["fecha_cierre"]][0]:
-            best[r["fecha_cierre"]] = (rank, r["stock"])
-    alerts, prev = [], None
-    for day in sorted(best):
-        stock = best[day][1]
-        if prev is not None and stock is not None and stock <= 0 and prev > 0:
-            alerts.append((day, prev, stock))
-        prev = stock
-    return alerts
-
-
-def _stockout_update(key, pdfs, state):
-    rows = _rows_state(state, STOCK_STATE_COLUMNS)
-    for pdf in pdfs:
-        for rec in pdf.to_dict("records"):
-            rows.append({c: _from_json_value(_to_json_value(rec[c]), k)
-                         for c, k in STOCK_STATE_COLUMNS.items()})
-    _save_rows(state, rows, STOCK_STATE_COLUMNS)
-    sucursal, sku = key
-    out = [(sucursal, sku, d, p, s) for d, p, s in stockout_alerts_for_key(rows)]
-    # A marker row (no date) says "this key's alerts are now exactly these".
-    out.append((sucursal, sku, None, None, None))
-    yield pd.DataFrame(out, columns=["sucursal", "sku", "fecha_cierre", "prev_stock", "stock"])
-
-
-def _latest_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Rows of each key's newest batch, marker rows dropped."""
-    newest = updates.groupBy(*keys).agg(F.max("batch_id").alias("_b"))
-    j = updates.join(newest, [*keys]).where(F.col("batch_id") == F.col("_b"))
-    return j.where(F.col(columns[len(keys)]).isNotNull()).select(*columns)
+def _run_alerts(rows: DataFrame, keys: list[str], order: list[str], judge, paths: StreamPaths) -> DataFrame:
+    """Keep every key's rows as stream state, judge a key anew when it changes, return the alerts in force.
+
+    ``judge`` gets the keys with ``history``, their distinct rows sorted by ``order`` (NULLs first), and
+    adds ``alerts``. A key's newest alerts replace its earlier ones, also when none are left.
+    """
+    history = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*order))).alias("history"))
+    judged = judge(history).select(*keys, "alerts")
+    q = (judged.writeStream.outputMode("update")
+         .foreachBatch(_overwrite_batch(paths.output("judged")))
+         .option("checkpointLocation", paths.checkpoint("judged"))
+         .trigger(availableNow=True).start())
+    _run(q)
+    schema = T.StructType([*judged.schema.fields, T.StructField("batch_id", T.LongType())])
+    updates = read_output(rows.sparkSession, paths.output("judged"), schema)
+    # Keys that never had an alert need no comparison of batches.
+    alerted = updates.where(F.size("alerts") > 0)
+    newest = (updates.join(alerted.select(*keys).distinct(), keys, "left_semi")
+              .groupBy(*keys).agg(F.max("batch_id").alias("batch_id")))
+    return alerted.join(newest, [*keys, "batch_id"], "left_semi").select(*keys, F.inline("alerts"))
+
+
+def stockouts(history: DataFrame) -> DataFrame:
+    """Add ``alerts``: counts at or below zero whose previous count was positive.
+
+    Of several counts of one day, the last in the sorted history is in force.
+    """
+    in_force = F.filter("history", lambda c, i: ~c["fecha_cierre"].eqNullSafe(F.get("history", i + 1)["fecha_cierre"]))
+    changes = F.transform("in_force", lambda c, i: F.struct(
+        c["fecha_cierre"].alias("fecha_cierre"), F.get("in_force", i - 1)["stock"].alias("prev_stock"),
+        c["stock"].alias("stock")))
+    return history.withColumn("in_force", in_force).withColumn(
+        "alerts", F.filter(changes, lambda c: (c["stock"] <= 0) & (c["prev_stock"] > 0)))
 
 
 def stream_stockout_alerts(spark: SparkSession, root: str,
@@ -207,64 +157,28 @@ def stream_stockout_alerts(spark: SparkSession, root: str,
                            state_dir: str | None = None) -> DataFrame:
     """Counts at or below zero whose previous count (by closing date) was positive."""
     use_rocksdb_state(spark)
-    ship_python_code()
     paths = StreamPaths(spark, "stream_stockout_alerts", root, state_dir)
     src = table_stream(spark, root, "stock", max_files_per_trigger)
     rows = (src.where(F.col("sucursal").isNotNull() & F.col("sku").isNotNull()
                       & F.col("fecha_cierre").isNotNull())
-            .withColumn("_fd", file_date_from_path(F.col("archivo"), STOCK.prefix))
-            .select("sucursal", "sku", *STOCK_STATE_COLUMNS))
-    alerts = rows.groupBy("sucursal", "sku").applyInPandasWithState(
-        _stockout_update, outputStructType=STOCKOUT_SCHEMA,
-        stateStructType="rows string", outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    q = (alerts.writeStream.outputMode("update")
-         .foreachBatch(_overwrite_batch(paths.output("updates")))
-         .option("checkpointLocation", paths.checkpoint("alerts"))
-         .trigger(availableNow=True).start())
-    _run(q)
-    schema = T.StructType([*STOCKOUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    updates = read_output(spark, paths.output("updates"), schema)
-    return _latest_per_key(updates, ["sucursal", "sku"], STOCKOUT_SCHEMA.fieldNames())
-
-
-MASTER_STATE_COLUMNS = {"file_date": "date", "archivo": "str",
-                        **{c: ("date" if isinstance(t, T.DateType) else
-                               "decimal" if isinstance(t, T.DecimalType) else "val")
-                           for c, t in MAESTRO.columns}}
-DEBT_ALERT_SCHEMA = T.StructType([
-    T.StructField("sucursal", T.LongType()), T.StructField("cliente", T.LongType()),
-    T.StructField("file_date", T.DateType()), T.StructField("deuda_vencida", T.DecimalType(18, 2)),
-    T.StructField("prev_deuda", T.DecimalType(18, 2))])
+            .withColumn("_fd", file_date_from_path(F.col("archivo"), STOCK.prefix)))
+    return _run_alerts(rows, ["sucursal", "sku"], ["fecha_cierre", "_fd", "archivo", "stock", "distribuidor"],
+                       stockouts, paths)
+
+
 DEFAULT_DEBT_LIMIT = Decimal("1000000.00")
 
 
-def debt_alerts_for_key(rows: list[dict], limit: Decimal) -> list[tuple]:
-    """(file_date, deuda, prev_deuda) alerts of one pair, from all its master lines."""
-    order = ["file_date", "archivo", *MAESTRO.column_names]
-    ordered = sorted(rows, key=lambda r: tuple(_null_low(r[c]) for c in order))
-    alerts, prev = set(), None
-    for r in ordered:
-        debt = r["deuda_vencida"]
-        if debt > limit and (prev is None or prev <= limit):
-            alerts.add((r["file_date"], debt, prev))
-        prev = debt
-    return sorted(alerts, key=lambda a: tuple(_null_low(v) for v in a))
-
-
-def _debt_update_factory(limit: Decimal):
-    def update(key, pdfs, state):
-        rows = _rows_state(state, MASTER_STATE_COLUMNS)
-        for pdf in pdfs:
-            for rec in pdf.to_dict("records"):
-                rows.append({c: _from_json_value(_to_json_value(rec[c]), k)
-                             for c, k in MASTER_STATE_COLUMNS.items()})
-        _save_rows(state, rows, MASTER_STATE_COLUMNS)
-        sucursal, cliente = key
-        out = [(sucursal, cliente, f, d, p) for f, d, p in debt_alerts_for_key(rows, limit)]
-        out.append((sucursal, cliente, None, None, None))
-        yield pd.DataFrame(out, columns=DEBT_ALERT_SCHEMA.fieldNames())
-    return update
+def debts_above(limit: Decimal):
+    """A function that adds ``alerts``: lines above ``limit`` that are the first or follow one at or below it."""
+    def judge(history: DataFrame) -> DataFrame:
+        debts = F.transform("history", lambda m, i: F.struct(
+            m["file_date"].alias("file_date"), m["deuda_vencida"].alias("deuda_vencida"),
+            F.get("history", i - 1)["deuda_vencida"].alias("prev_deuda")))
+        crossed = F.filter(debts, lambda d: (d["deuda_vencida"] > F.lit(limit))
+                           & (d["prev_deuda"].isNull() | (d["prev_deuda"] <= F.lit(limit))))
+        return history.withColumn("alerts", F.array_distinct(crossed))
+    return judge
 
 
 def stream_debt_alerts(spark: SparkSession, root: str, limit: Decimal = DEFAULT_DEBT_LIMIT,
@@ -272,25 +186,13 @@ def stream_debt_alerts(spark: SparkSession, root: str, limit: Decimal = DEFAULT_
                        state_dir: str | None = None) -> DataFrame:
     """Master lines whose overdue debt crosses ``limit`` (first line above it, or after one below)."""
     use_rocksdb_state(spark)
-    ship_python_code()
     paths = StreamPaths(spark, "stream_debt_alerts", root, state_dir)
     src = table_stream(spark, root, "maestro", max_files_per_trigger)
     rows = (src.where(F.col("sucursal").isNotNull() & F.col("cliente").isNotNull()
                       & F.col("deuda_vencida").isNotNull())
-            .withColumn("file_date", file_date_from_path(F.col("archivo"), MAESTRO.prefix))
-            .select(*MASTER_STATE_COLUMNS))
-    alerts = rows.groupBy("sucursal", "cliente").applyInPandasWithState(
-        _debt_update_factory(Decimal(limit)), outputStructType=DEBT_ALERT_SCHEMA,
-        stateStructType="rows string", outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    q = (alerts.writeStream.outputMode("update")
-         .foreachBatch(_overwrite_batch(paths.output("updates")))
-         .option("checkpointLocation", paths.checkpoint("alerts"))
-         .trigger(availableNow=True).start())
-    _run(q)
-    schema = T.StructType([*DEBT_ALERT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    updates = read_output(spark, paths.output("updates"), schema)
-    return _latest_per_key(updates, ["sucursal", "cliente"], DEBT_ALERT_SCHEMA.fieldNames())
+            .withColumn("file_date", file_date_from_path(F.col("archivo"), MAESTRO.prefix)))
+    return _run_alerts(rows, ["sucursal", "cliente"], ["file_date", "archivo", *MAESTRO.column_names],
+                       debts_above(Decimal(limit)), paths)
 
 
 # -- landing ingestion ----------------------------------------------------------------

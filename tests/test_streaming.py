@@ -70,3 +70,24 @@ def test_ingest_stream_can_follow_a_batch_load(spark, split_feeds, tmp_path):
     tables_of_batch = {name: spark.table(name).columns for name in ("raw.landing_log", "raw.rejected_files")}
     S.stream_ingest_landing(spark, split, 1, str(tmp_path))
     assert {name: spark.table(name).columns for name in tables_of_batch} == tables_of_batch
+
+
+def test_late_count_cancels_a_stockout(spark, tmp_path):
+    """The second batch puts a count of zero between the positive one and the next zero; the last file of a day counts."""
+    def arrives(*counts):
+        rows = [(1, "A", day, stock, 1, f"data/distribuidor_1/stock/StockPeriodo_{sent}_D1.csv") for day, stock, sent in counts]
+        (spark.createDataFrame(rows, "sucursal long, sku string, day string, stock long, distribuidor long, archivo string")
+         .withColumn("fecha_cierre", F.to_date("day")).drop("day").coalesce(1).write.mode("append").parquet(f"{tmp_path}/stock.parquet"))
+        found = S.stream_stockout_alerts(spark, str(tmp_path), state_dir=f"{tmp_path}/state")
+        return [(str(r.fecha_cierre), r.prev_stock, r.stock) for r in found.collect()]
+
+    assert arrives(("2025-01-06", 5, "20250107"), ("2025-01-20", 0, "20250121")) == [("2025-01-20", 5, 0)]
+    assert arrives(("2025-01-13", 3, "20250114"), ("2025-01-13", 0, "20250115")) == [("2025-01-13", 5, 0)]
+    assert arrives(("2025-01-13", 4, "20250116"), ("2025-01-20", 1, "20250122")) == []
+
+
+def test_alerts_are_judged_from_plain_columns(spark):
+    """No row of a key's history passes through Python, so a feed of very many keys stays cheap."""
+    counts = spark.sql("SELECT array(named_struct('fecha_cierre', DATE'2025-01-06', 'stock', 2L),"
+                       " named_struct('fecha_cierre', DATE'2025-01-13', 'stock', -1L)) AS history")
+    assert [tuple(a)[1:] for a in S.stockouts(counts).first()["alerts"]] == [(2, -1)]
