@@ -4,6 +4,7 @@ import pytest
 
 from starmart.jobs import master, quality, sales, stock, warehouse
 from starmart.operators.keys import dense_row_ids_nested
+from starmart.plans import cleaning
 from starmart.plans import dimensions as D
 from starmart.plans import marts as M
 from starmart.sources import tables
@@ -57,3 +58,9 @@ def test_nested_numbering_shuffles_rows_once_and_never_to_one_task(spark):
     leaf = next(i for i in range(win, len(lines)) if "Range (0, 10000" in lines[i])
     assert sum("Exchange" in line for line in lines[win:leaf]) == 1
     assert "SortMergeJoin" in lines[win - 1]
+
+
+def test_repeated_lines_are_shuffled_before_they_are_counted(spark, data_dir):
+    """Otherwise a task holds every distinct line of its part of the input in memory."""
+    plan = cleaning.dedup_ventas(tables.ventas(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
