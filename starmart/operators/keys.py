@@ -116,8 +116,12 @@ def dense_row_ids_nested(df: DataFrame, keys: Sequence[str], order: Sequence[Col
         own = sizes[i].select(*parent, is_null, value, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"_o{i}"))
         offsets = own if offsets is None else own.join(offsets, parent).select(
             *parent, is_null, value, (F.col(f"_o{i}") + F.col(f"_o{i - 1}")).alias(f"_o{i}"))
-    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*every).orderBy(*_ascending(order))))
-    joined = numbered.join(offsets.hint("shuffle_merge"), every)
+    # Sorting compares mostly the leading column, so that is one of many values: neither the first key nor a NULL flag.
+    lead = levels[:2][-1][1]
+    group = [lead, *(c for c in every if c != lead)]
+    rest = [c for c in order if not isinstance(c, str) or c not in keys] or [F.lit(1)]
+    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*_ascending(rest))))
+    joined = numbered.join(offsets.hint("shuffle_merge"), group)
     return joined.select(*df.columns, (F.col(f"_o{len(keys) - 1}") + F.col("_rn")).cast("long").alias(id_name))
 
 
