@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,46 +83,67 @@ def _non_null_key(df: DataFrame, col: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(col), default), F.col(col).isNull()
 
 
-def dense_row_ids_nested(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                         id_name: str) -> DataFrame:
-    """Number rows 1..N in ``order``, which must sort by ``keys`` first, one after the other.
+def block_positions(df: DataFrame, keys: Sequence[str], block: Sequence[str], order: Sequence[Column | str],
+                    times: str | None = None) -> DataFrame:
+    """Add where each row stands when all rows are sorted by ``keys``, then ``block``, then ``order`` (NULLs first).
+
+    Rows equal in ``keys`` and ``block`` form a block. Added are ``rows_before``
+    the block, the row's ``place`` in it (from 0) and the ``block_size``. ``times``
+    names a column that says how many rows each row stands for in ``rows_before``;
+    it has to be the same in all rows of a block.
 
-    Rows are counted per group of equal keys, and the counts are added up level
-    by level: a group's offset is that of its parent (the group of all keys but
-    the last) plus the sizes of the groups before it in that parent. So a task
-    never sees more than the children of one parent, or the rows of one group;
-    add keys until both are bounded. The first key has to have few values, such as
-    a date. Rows are shuffled once: the window inside a group and the join with
-    the offsets share one hash partitioning on NULL-free copies of the keys.
-    Everything is deterministic: no range sampling, no checkpoint, and a recomputed
-    task yields the same ids.
+    Rows are counted per group of equal keys. The counts are added up inside each
+    value of the first key, and those of its values on top. So a task never sees more
+    than the groups of one such value, or the rows of one group: the first key has to
+    have few values, such as a date, and the others have to keep groups small. Rows
+    are shuffled once: the windows inside a group and the join with the offsets share
+    one hash partitioning on NULL-free copies of the keys. Everything is
+    deterministic: no range sampling, no checkpoint, and a recomputed task yields the
+    same positions.
     """
-    levels, copies = [], {}
+    copies = {}
     for i, key in enumerate(keys):
         value, is_null = _non_null_key(df, key)
         copies |= {f"_sm_n{i}": is_null, f"_sm_v{i}": value}
-        levels.append([f"_sm_n{i}", f"_sm_v{i}"])
     every = list(copies)
+    first, others = every[:2], every[2:]
+    weight = F.col(times) if times else F.lit(1)
     keyed = df.withColumns(copies)
-    sizes = [keyed.groupBy(*every).agg(F.count(F.lit(1)).alias("_n"))]
-    for i in range(len(keys) - 1, 0, -1):
-        sizes.insert(0, sizes[0].groupBy(*every[:2 * i]).agg(F.sum("_n").alias("_n")))
-    offsets = None
-    for i, (is_null, value) in enumerate(levels):
-        parent = every[:2 * i]
+    sizes = keyed.groupBy(*every).agg(F.sum(weight).alias("_n"))
+
+    def before(window: WindowSpec, names: Sequence[str]) -> Column:
         # NULL sorts first: the NULL flag descending, then the value.
-        before = (Window.partitionBy(*parent).orderBy(F.col(is_null).desc(), F.col(value).asc())
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        own = sizes[i].select(*parent, is_null, value, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"_o{i}"))
-        offsets = own if offsets is None else own.join(offsets, parent).select(
-            *parent, is_null, value, (F.col(f"_o{i}") + F.col(f"_o{i - 1}")).alias(f"_o{i}"))
+        order = [F.col(c).desc() if c.startswith("_sm_n") else F.col(c).asc() for c in names] or [F.lit(1)]
+        return F.coalesce(F.sum("_n").over(window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    starts = sizes.groupBy(*first).agg(F.sum("_n").alias("_n")).select(*first, before(Window.partitionBy(), first).alias("_start"))
+    offsets = (sizes.select(*every, before(Window.partitionBy(*first), others).alias("_offset")).join(starts, first)
+               .select(*every, (F.col("_start") + F.col("_offset")).alias("_offset")))
     # Sorting compares mostly the leading column, so that is one of many values: neither the first key nor a NULL flag.
-    lead = levels[:2][-1][1]
+    lead = every[:4][-1]
     group = [lead, *(c for c in every if c != lead)]
-    rest = [c for c in order if not isinstance(c, str) or c not in keys] or [F.lit(1)]
-    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*_ascending(rest))))
-    joined = numbered.join(offsets.hint("shuffle_merge"), group)
-    return joined.select(*df.columns, (F.col(f"_o{len(keys) - 1}") + F.col("_rn")).cast("long").alias(id_name))
+    rest = _ascending(order) or [F.lit(1)]
+    placed, in_group = keyed, F.lit(0)
+    if block:
+        # This window sorts the rows as the next ones need them.
+        upto = Window.partitionBy(*group).orderBy(*_ascending(block), *rest).rowsBetween(Window.unboundedPreceding, 0)
+        placed = keyed.withColumn("_upto", F.sum(weight).over(upto))
+        in_group = F.col("_upto") - F.col("_nth") * weight
+    placed = (placed.withColumn("_nth", F.row_number().over(Window.partitionBy(*group, *block).orderBy(*rest)))
+              .withColumn("block_size", F.count(F.lit(1)).over(Window.partitionBy(*group, *block))))
+    joined = placed.join(offsets.hint("shuffle_merge"), group)
+    return joined.select(*df.columns, (F.col("_offset") + in_group).alias("rows_before"),
+                         (F.col("_nth") - 1).alias("place"), "block_size")
+
+
+def dense_row_ids_nested(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], id_name: str) -> DataFrame:
+    """Number rows 1..N in ``order``, which must sort by ``keys`` first, one after the other.
+
+    See ``block_positions`` for the choice of keys.
+    """
+    rest = [c for c in order if not isinstance(c, str) or c not in keys]
+    placed = block_positions(df, keys, [], rest)
+    return placed.select(*df.columns, (F.col("rows_before") + F.col("place") + 1).cast("long").alias(id_name))
 
 
 def window_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str) -> DataFrame:

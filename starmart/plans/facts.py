@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import dense_row_ids_nested
+from starmart.operators.keys import block_positions
 from starmart.schemas import FACT_STOCK_COLUMNS, FACT_VENTAS_COLUMNS
 
 
@@ -52,18 +52,42 @@ def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFra
 
     ``venta_id`` numbers all rows 1..N by the raw date, customer and SKU, then
     the output columns, so ids are repeatable for the same input.
+
+    Only the sales lines are sorted, not their copies. Lines of one date,
+    customer, SKU and outlet have the same matches, so the place of each copy
+    among them follows from the places of its line, outlet row and customer row.
+    The outlet and customer rows of one code need consecutive ids that rise with
+    the code, as ``dim_sucursal`` and ``dim_cliente`` number them.
     """
-    joined = fact_ventas_rows(ventas, dim_sucursal, dim_cliente, dim_producto)
-    order = ["fecha_cierre", "_cli", "_sku", "sucursal_id", "cliente_id", "sku",
-             "condicion_venta", "venta_unidades", "venta_importe", "distribuidor"]
+    suc = dim_sucursal.where("sucursal IS NOT NULL").groupBy(F.col("sucursal").alias("_suc")).agg(
+        F.min("sucursal_id").alias("_first_outlet"), F.count(F.lit(1)).alias("_outlets"))
+    cli = dim_cliente.where("cliente IS NOT NULL").groupBy(F.col("cliente").alias("_cli")).agg(
+        F.min("cliente_id").alias("_first_customer"), F.count(F.lit(1)).alias("_customers"))
+    prod = dim_producto.where("sku IS NOT NULL").groupBy(F.col("sku").alias("_sku")).agg(
+        F.count(F.lit(1)).alias("_products"))
+    lines = (ventas.select(F.col("sucursal").alias("_suc"), F.col("cliente").alias("_cli"), F.col("sku").alias("_sku"),
+                           "fecha_cierre", "condicion_venta", "venta_unidades", "venta_importe")
+             .join(suc, "_suc", "left").join(cli, "_cli", "left").join(prod, "_sku", "left")
+             .withColumn("sku", F.when(F.col("_products").isNotNull(), F.col("_sku")))
+             .fillna(1, ["_outlets", "_customers", "_products"])
+             .withColumn("_copies", F.col("_outlets") * F.col("_customers") * F.col("_products")).drop("_suc"))
     # Dates are bounded by the calendar, and (date, customer) groups by one customer's lines of a day.
     # Lines without a customer have no such bound, so they are also told apart by SKU and outlet.
     unknown = F.col("_cli").isNull()
-    split = joined.withColumns({"_sku_of_unknown": F.when(unknown, F.col("_sku")),
-                                "_outlet_of_unknown": F.when(unknown, F.col("sucursal_id"))})
-    keys = ["fecha_cierre", "_cli", "_sku_of_unknown", "_outlet_of_unknown"]
-    numbered = dense_row_ids_nested(split, keys, order, "venta_id")
-    return numbered.select(*FACT_VENTAS_COLUMNS)
+    split = lines.withColumns({"_sku_of_unknown": F.when(unknown, F.col("_sku")),
+                               "_outlet_of_unknown": F.when(unknown, F.col("_first_outlet"))})
+    placed = block_positions(split, ["fecha_cierre", "_cli", "_sku_of_unknown", "_outlet_of_unknown"],
+                             ["_sku", "_first_outlet"], ["condicion_venta", "venta_unidades", "venta_importe"], "_copies")
+    customers = dim_cliente.select(F.col("cliente").alias("_cli"), "cliente_id", "distribuidor")
+    # One row for each matching customer row, then one for each pair of outlet row and product row.
+    pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_outlets") * F.col("_products") - 1))
+    copies = placed.join(customers, "_cli", "left").select("*", pairs.alias("_pair"))
+    outlet = F.expr("_pair div _products")
+    customer = F.coalesce(F.col("cliente_id") - F.col("_first_customer"), F.lit(0))
+    line = (outlet * F.col("_customers") + customer) * F.col("block_size") + F.col("place")
+    return copies.withColumns({
+        "venta_id": F.col("rows_before") + line * F.col("_products") + F.col("_pair") % F.col("_products") + 1,
+        "sucursal_id": F.col("_first_outlet") + outlet}).select(*FACT_VENTAS_COLUMNS)
 
 
 def fact_stock(stock: DataFrame, dim_sucursal: DataFrame) -> DataFrame:

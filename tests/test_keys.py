@@ -101,6 +101,29 @@ def test_sales_of_one_day_without_a_customer_are_numbered_in_many_tasks(spark):
     assert got == order
 
 
+def test_sales_are_sorted_before_their_copies_are_made_and_numbered_as_the_copies_sort(spark):
+    from starmart.plans import dimensions as D
+    from starmart.plans.facts import fact_ventas, fact_ventas_rows
+    from starmart.schemas import MAESTRO, STOCK, VENTAS
+
+    rnd = random.Random(4)
+    days = [None, dt.date(2025, 9, 1), dt.date(2025, 9, 2)]
+    ventas = spark.createDataFrame(
+        [(rnd.choice([None, 1, 2, 3, 9]), rnd.choice([None, 5, 6, 7]), rnd.choice(days), rnd.choice([None, "A", "B", "Z"]),
+          rnd.choice([None, "X"]), rnd.randint(0, 2), None, "f") for _ in range(600)], VENTAS.raw_schema())
+    names = MAESTRO.column_names
+    lines = [{"sucursal": rnd.choice([None, 1, 2, 3]), "cliente": rnd.choice([None, 5, 6]), "distribuidor": rnd.choice([None, 1, 2])} for _ in range(25)]
+    maestro = spark.createDataFrame([(*map(line.get, names), "f") for line in lines], MAESTRO.raw_schema())
+    stock = spark.createDataFrame([(1, days[1], s, p, "kg", 1, 1, "f") for s, p in [("A", "a"), ("A", "b"), ("B", "c"), (None, "d")]], STOCK.raw_schema())
+    dims = D.dim_sucursal(maestro), D.dim_cliente(maestro), D.dim_producto(stock)
+    order = ["fecha_cierre", "_cli", "_sku", "sucursal_id", "cliente_id", "sku", "condicion_venta", "venta_unidades", "venta_importe", "distribuidor"]
+    found = fact_ventas(ventas, *dims)
+    want = window_row_ids(fact_ventas_rows(ventas, *dims), order, "venta_id").select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple").splitlines()
+    assert next(i for i, line in enumerate(plan) if "Generate explode" in line) < next(i for i, line in enumerate(plan) if "row_number()" in line)
+
+
 def test_lower_median_matches_brute_force_with_a_hot_group(spark):
     from starmart.operators.stats import lower_median
 
