@@ -64,3 +64,15 @@ def test_repeated_lines_are_shuffled_before_they_are_counted(spark, data_dir):
     """Otherwise a task holds every distinct line of its part of the input in memory."""
     plan = cleaning.dedup_ventas(tables.ventas(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_repeated_sales_are_looked_for_in_more_tasks_where_there_are_more_sales(spark, data_dir):
+    ventas = tables.ventas(spark, f"{data_dir}/sf0.001")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        few, many = (cleaning.dedup_ventas(ventas.repartition(n)).rdd.getNumPartitions() for n in (1, 5))
+    finally:
+        spark.conf.set(key, before)
+    assert many == 5 * few > 2
