@@ -67,7 +67,7 @@ def dense_row_ids(df: DataFrame, order: Sequence[Column | str], id_name: str,
     return numbered.drop(_PART, _MONO, _OFFSET)
 
 
-def _non_null_key(df: DataFrame, col: str) -> tuple[Column, Column]:
+def non_null_key(df: DataFrame, col: str) -> tuple[Column, Column]:
     """(value with NULL replaced by a fixed default, is-NULL flag): an equality-joinable key."""
     dtype = df.schema[col].dataType
     if isinstance(dtype, T.StringType):
@@ -103,7 +103,7 @@ def block_positions(df: DataFrame, keys: Sequence[str], block: Sequence[str], or
     """
     copies = {}
     for i, key in enumerate(keys):
-        value, is_null = _non_null_key(df, key)
+        value, is_null = non_null_key(df, key)
         copies |= {f"_sm_n{i}": is_null, f"_sm_v{i}": value}
     every = list(copies)
     first, others = every[:2], every[2:]

@@ -16,12 +16,12 @@ share a value are never sorted or gathered one by one.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import non_null_key
+
 DEFAULT_BUCKETS = 64
 
 
@@ -53,20 +53,29 @@ def value_positions(df: DataFrame, group_cols: Sequence[str], value: str,
     0.4 percent width: the bands of a group are summed in order, and so are the
     values of a band, which keeps every sorted run short. ``value`` is numeric;
     NULL comes before all others. Where ``df`` is counted already, ``times``
-    names the column that says how many rows each of its rows stands for.
+    names the column that says how many rows each of its rows stands for; its rows
+    then go straight to the task of their band.
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
-    counted = df.groupBy(*group_cols, value).agg(F.sum(times or F.lit(1)).alias("rows")).withColumn("_band", band)
-    keys = [*group_cols, "_band"]
-    bands = counted.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("rows").alias("_in_band"))
-    group = Window.partitionBy(*[f"_of_{k}" for k in group_cols])
-    running = group.orderBy(F.col("_of__band").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    bands = bands.select("*", (F.sum("_in_band").over(running) - F.col("_in_band")).alias("_below"),
-                         F.sum("_in_band").over(group).alias("total"))
-    inside = (Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
-    return (counted.withColumn("_upto", F.sum("rows").over(inside)).join(bands, same)
+    banded = df.withColumn("_band", band)
+    # NULL-free copies of the keys, so that the windows and the join share one hash partitioning.
+    copies = {}
+    for i, key in enumerate([*group_cols, "_band"]):
+        copies |= dict(zip((f"_value{i}", f"_null{i}"), non_null_key(banded, key)))
+    keys, group = list(copies), list(copies)[:-2]
+    banded = banded.withColumns(copies)
+    if times:
+        banded = banded.repartition(*keys)
+    counted = banded.groupBy(*keys, *group_cols, value).agg(F.sum(times or F.lit(1)).alias("rows"))
+    bands = counted.groupBy(*keys).agg(F.sum("rows").alias("_in_band"))
+    whole = Window.partitionBy(*group)
+    # The NULL band comes first.
+    running = whole.orderBy(F.col(keys[-1]).desc(), keys[-2]).rowsBetween(Window.unboundedPreceding, 0)
+    bands = bands.select(*keys, (F.sum("_in_band").over(running) - F.col("_in_band")).alias("_below"),
+                         F.sum("_in_band").over(whole).alias("total"))
+    inside = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (counted.withColumn("_upto", F.sum("rows").over(inside)).join(bands, keys)
             .select(*group_cols, value, "rows", (F.col("_below") + F.col("_upto") - F.col("rows")).alias("before"),
                     "total"))
 

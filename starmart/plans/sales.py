@@ -32,6 +32,8 @@ from starmart.session import ensure_checkpoint_dir
 MONEY_SUM = "decimal(28,2)"
 HISTORY_START = dt.date(2025, 5, 5)
 AS_OF = dt.date(2025, 12, 28)
+# So many prices, about 100 MB, are sent to every task.
+FEW_PRICES = 1_000_000
 
 
 def _money_sum(c: str):
@@ -150,7 +152,9 @@ def basket_size(ventas: DataFrame) -> DataFrame:
     orders = _orders(ventas).groupBy("distribuidor", "sucursal", "cliente", "fecha_cierre").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(F.col("venta_importe"), F.lit(0))).cast(MONEY_SUM).alias("monto"))
-    orders = orders.withColumn("month", month_start(F.col("fecha_cierre")))
+    # Means and medians read the orders several times, so they are written once.
+    ensure_checkpoint_dir(ventas.sparkSession)
+    orders = orders.select("distribuidor", month_start(F.col("fecha_cierre")).alias("month"), "lines", "monto").checkpoint()
     stats = orders.groupBy("distribuidor", "month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg(F.col("lines").cast("double")).alias("avg_lines"),
@@ -356,30 +360,38 @@ def visit_day_compliance(ventas: DataFrame, maestro: DataFrame) -> DataFrame:
     return g.withColumn("share", F.col("on_visit_days") / F.col("sale_days"))
 
 
-def _unit_price_rows(ventas: DataFrame) -> DataFrame:
-    return (dedup_ventas(ventas)
-            .where((F.col("venta_unidades") > 0) & (F.col("venta_importe") > 0)
-                   & F.col("sku").isNotNull() & F.col("fecha_cierre").isNotNull())
-            .withColumn("sku", clean_sku(F.col("sku")))
-            .withColumn("unit_price", F.col("venta_importe").cast("double")
-                        / F.col("venta_unidades").cast("double"))
-            .withColumn("month", month_start(F.col("fecha_cierre"))))
+def _priced(ventas: DataFrame) -> DataFrame:
+    """Sales lines with units, amount, SKU and date, and their price: (clean_sku, month, unit_price)."""
+    return (ventas.where((F.col("venta_unidades") > 0) & (F.col("venta_importe") > 0)
+                         & F.col("sku").isNotNull() & F.col("fecha_cierre").isNotNull())
+            .withColumns({"clean_sku": clean_sku(F.col("sku")), "month": month_start(F.col("fecha_cierre")),
+                          "unit_price": F.col("venta_importe").cast("double") / F.col("venta_unidades").cast("double")}))
+
+
+def _price_counts(ventas: DataFrame) -> DataFrame:
+    """How many lines without repeats have each price: (sku, month, unit_price, lines), written once for several readers."""
+    ensure_checkpoint_dir(ventas.sparkSession)
+    return (_priced(dedup_ventas(ventas)).groupBy(F.col("clean_sku").alias("sku"), "month", "unit_price")
+            .agg(F.count(F.lit(1)).alias("lines")).checkpoint())
 
 
 def price_anomalies(ventas: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Lines whose unit price is far from the SKU's usual price that month (median and MAD)."""
-    rows = _unit_price_rows(ventas)
     keys = ["sku", "month"]
-    # Both medians need only how often each price occurs, which is written once.
-    ensure_checkpoint_dir(ventas.sparkSession)
-    prices = rows.groupBy(*keys, "unit_price").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    prices = _price_counts(ventas)
     med = lower_median(prices, keys, "unit_price", "median_price", times="lines").checkpoint()
     deviation = F.abs(F.col("unit_price") - F.col("median_price"))
     mad = lower_median(prices.join(med, keys), keys, deviation, "mad", times="lines")
-    out = rows.join(med.join(mad, keys), keys).where(
-        (F.col("mad") > 0) & (deviation > threshold * F.col("mad")))
-    return out.select("archivo", "sucursal", "cliente", "fecha_cierre", "sku", "venta_unidades",
-                      "venta_importe", "unit_price", "median_price", "mad")
+    far = (prices.join(med.join(mad, keys), keys).where((F.col("mad") > 0) & (deviation > threshold * F.col("mad")))
+           .select(F.col("sku").alias("clean_sku"), "month", "unit_price", "median_price", "mad").checkpoint())
+    if far.count() <= FEW_PRICES:
+        far = F.broadcast(far)
+    # Only lines with such a price are looked at again.
+    price = ["clean_sku", "month", "unit_price"]
+    lines = dedup_ventas(_priced(ventas).join(far, price, "left_semi"))
+    return _priced(lines).join(far, price).select(
+        "archivo", "sucursal", "cliente", "fecha_cierre", F.col("clean_sku").alias("sku"), "venta_unidades",
+        "venta_importe", "unit_price", "median_price", "mad")
 
 
 def _weekly_revenue(ventas: DataFrame) -> DataFrame:
@@ -497,11 +509,10 @@ def top_outlets_by_province(ventas: DataFrame, maestro: DataFrame, k: int = 5,
 def price_index_monthly(ventas: DataFrame, first=dt.date(2025, 5, 1),
                         last=dt.date(2025, 12, 31)) -> DataFrame:
     """Monthly lower-median unit price per SKU and its index against the first month."""
-    rows = _unit_price_rows(ventas).where(
-        F.col("fecha_cierre").between(date_lit(first), date_lit(last)))
+    prices = _price_counts(ventas.where(F.col("fecha_cierre").between(date_lit(first), date_lit(last))))
     keys = ["sku", "month"]
-    med = lower_median(rows, keys, "unit_price", "median_price")
-    lines = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
+    med = lower_median(prices, keys, "unit_price", "median_price", times="lines")
+    lines = prices.groupBy(*keys).agg(F.sum("lines").alias("lines"))
     m = med.join(lines, keys)
     base = m.where(F.col("month") == date_lit(first)).select(
         "sku", F.col("median_price").alias("_base"))

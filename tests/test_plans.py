@@ -76,3 +76,9 @@ def test_repeated_sales_are_looked_for_in_more_tasks_where_there_are_more_sales(
     finally:
         spark.conf.set(key, before)
     assert many == 5 * few > 2
+
+
+def test_reports_with_medians_look_for_repeated_sales_once(spark, data_dir):
+    for report in (sales.basket_size, sales.price_index_monthly):
+        plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "parquet" not in plan.lower(), "the sales are read again"
