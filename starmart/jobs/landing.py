@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.plans import marts as M
 from starmart.plans.warehouse import DM_TABLES, DWH_TABLES, RAW_TABLES, stage_marts, stage_star_schema
 from starmart.schemas import FEEDS, MAESTRO, STOCK, VENTAS, Feed
+from starmart.session import ensure_checkpoint_dir
 from starmart.sources import batches as B
 from starmart.sources import landing as L
 from starmart.sources import tables
@@ -225,8 +226,12 @@ def append_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
 def resent_file_changes(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines that files sent again in the next batch add, drop or repeat against the loaded version."""
     first, second = _two_batches(spark, root).values()
-    before = B.merge_batches(_loaded_feeds(spark, root), {1: first}, B.judge_batch(first, 1))["ventas"]
-    accepted = L.validate_landing_files(second).where("status = 'accepted' AND feed = 'ventas'").select("ruta")
+    ensure_checkpoint_dir(spark)
+    accepted = L.validate_landing_files(second).where("status = 'accepted' AND feed = 'ventas'").select("ruta").checkpoint()
+    loaded = _loaded_feeds(spark, root)
+    # The paths of one batch are few. Other files need no comparison, so their lines are left out where they are read.
+    loaded["ventas"] = loaded["ventas"].join(F.broadcast(accepted.withColumnRenamed("ruta", "archivo")), "archivo", "left_semi")
+    before = B.merge_batches(loaded, {1: first}, B.judge_batch(first, 1))["ventas"]
     resent, _ = L.feed_good_and_bad(second.join(accepted, "ruta", "left_semi"), VENTAS)
     return B.resent_lines(before, resent)
 

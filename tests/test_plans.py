@@ -1,8 +1,10 @@
 """Physical plans: filters reach the scans, scans read only needed columns, no Python per row."""
 
+import re
+
 import pytest
 
-from starmart.jobs import master, quality, sales, stock, warehouse
+from starmart.jobs import landing, master, quality, sales, stock, warehouse
 from starmart.operators.keys import dense_row_ids_nested
 from starmart.plans import cleaning
 from starmart.plans import dimensions as D
@@ -82,3 +84,18 @@ def test_reports_with_medians_look_for_repeated_sales_once(spark, data_dir):
     for report in (sales.basket_size, sales.price_index_monthly):
         plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert "parquet" not in plan.lower(), "the sales are read again"
+
+
+def test_lines_of_files_not_sent_again_are_dropped_before_any_shuffle(spark, data_dir):
+    plan = landing.resent_file_changes(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and "venta_importe" in line]
+    assert scans
+    for scan in scans:
+        depth, above = re.search("[A-Z]", plan[scan]).start(), []
+        for line in reversed(plan[:scan]):
+            found = re.search("[A-Z]", line)
+            if found and found.start() < depth:
+                depth = found.start()
+                above.append(line)
+        nearest = next(line for line in above if "Join" in line or "Exchange" in line)
+        assert "BroadcastHashJoin" in nearest and "LeftSemi" in nearest
