@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from starmart.llm.labelled import held_out
-from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicates, possible_pairs
 from starmart.llm.quality_model import fit_quality_model, score_quality
 from starmart.llm.quality_rules import apply_quality_rules, fit_quality_rules
 
@@ -44,6 +44,20 @@ def test_near_duplicates_against_all_pairs(spark):
         i: (len(sets[i]), find(i), find(i) == i) for i in texts}
 
 
+def test_texts_that_only_quote_the_same_passage_are_not_compared(spark):
+    rng = random.Random(11)
+    draw = lambda n: [rng.getrandbits(63) for _ in range(n)]
+    passage, phrases = draw(40), draw(120)
+    sets = {i: passage + rng.sample(phrases, 60) for i in range(20)}
+    sets |= {i: rng.sample(phrases, 60) + draw(40) for i in range(20, 120)}
+    sets[200] = sets[3][:-5] + draw(5)
+    sets[201] = sets[50][:-5] + draw(5)
+    rows = spark.createDataFrame([(i, i, sorted(s)) for i, s in sets.items()], "doc_id long, group_id long, shingles array<long>")
+    assert {tuple(r) for r in possible_pairs(rows).collect()} == {(3, 200), (50, 201)}
+    # In one group, nothing is left to find.
+    assert possible_pairs(rows.withColumn("group_id", F.lit(0).cast("long"))).isEmpty()
+
+
 def test_dropping_near_duplicates_with_null_and_repeated_ids(spark):
     rng = random.Random(7)
     a, b, c, d = (" ".join(_words(rng, 40)) for _ in range(4))
