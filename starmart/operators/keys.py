@@ -108,7 +108,9 @@ def block_positions(df: DataFrame, keys: Sequence[str], block: Sequence[str], or
     every = list(copies)
     first, others = every[:2], every[2:]
     weight = F.col(times) if times else F.lit(1)
-    keyed = df.withColumns(copies)
+    # The copies stand for the keys while rows are shuffled and sorted.
+    keyed = df.withColumns(copies).drop(*keys)
+    restored = {key: F.when(~F.col(f"_sm_n{i}"), F.col(f"_sm_v{i}")).alias(key) for i, key in enumerate(keys)}
     sizes = keyed.groupBy(*every).agg(F.sum(weight).alias("_n"))
 
     def before(window: WindowSpec, names: Sequence[str]) -> Column:
@@ -132,7 +134,7 @@ def block_positions(df: DataFrame, keys: Sequence[str], block: Sequence[str], or
     placed = (placed.withColumn("_nth", F.row_number().over(Window.partitionBy(*group, *block).orderBy(*rest)))
               .withColumn("block_size", F.count(F.lit(1)).over(Window.partitionBy(*group, *block))))
     joined = placed.join(offsets.hint("shuffle_merge"), group)
-    return joined.select(*df.columns, (F.col("_offset") + in_group).alias("rows_before"),
+    return joined.select(*(restored.get(c, F.col(c)) for c in df.columns), (F.col("_offset") + in_group).alias("rows_before"),
                          (F.col("_nth") - 1).alias("place"), "block_size")
 
 

@@ -65,12 +65,11 @@ def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFra
         F.min("cliente_id").alias("_first_customer"), F.count(F.lit(1)).alias("_customers"))
     prod = dim_producto.where("sku IS NOT NULL").groupBy(F.col("sku").alias("_sku")).agg(
         F.count(F.lit(1)).alias("_products"))
+    outlets, customers, products = (F.coalesce(c, F.lit(1)) for c in ("_outlets", "_customers", "_products"))
     lines = (ventas.select(F.col("sucursal").alias("_suc"), F.col("cliente").alias("_cli"), F.col("sku").alias("_sku"),
                            "fecha_cierre", "condicion_venta", "venta_unidades", "venta_importe")
-             .join(suc, "_suc", "left").join(cli, "_cli", "left").join(prod, "_sku", "left")
-             .withColumn("sku", F.when(F.col("_products").isNotNull(), F.col("_sku")))
-             .fillna(1, ["_outlets", "_customers", "_products"])
-             .withColumn("_copies", F.col("_outlets") * F.col("_customers") * F.col("_products")).drop("_suc"))
+             .join(suc, "_suc", "left").join(cli.drop("_first_customer"), "_cli", "left").join(prod, "_sku", "left")
+             .withColumn("_copies", outlets * customers * products).drop("_suc", "_customers"))
     # Dates are bounded by the calendar, and (date, customer) groups by one customer's lines of a day.
     # Lines without a customer have no such bound, so they are also told apart by SKU and outlet.
     unknown = F.col("_cli").isNull()
@@ -78,15 +77,16 @@ def fact_ventas(ventas: DataFrame, dim_sucursal: DataFrame, dim_cliente: DataFra
                                "_outlet_of_unknown": F.when(unknown, F.col("_first_outlet"))})
     placed = block_positions(split, ["fecha_cierre", "_cli", "_sku_of_unknown", "_outlet_of_unknown"],
                              ["_sku", "_first_outlet"], ["condicion_venta", "venta_unidades", "venta_importe"], "_copies")
-    customers = dim_cliente.select(F.col("cliente").alias("_cli"), "cliente_id", "distribuidor")
+    matches = dim_cliente.select(F.col("cliente").alias("_cli"), "cliente_id", "distribuidor").join(cli, "_cli")
     # One row for each matching customer row, then one for each pair of outlet row and product row.
-    pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_outlets") * F.col("_products") - 1))
-    copies = placed.join(customers, "_cli", "left").select("*", pairs.alias("_pair"))
-    outlet = F.expr("_pair div _products")
+    pairs = F.explode(F.sequence(F.lit(0).cast("long"), outlets * products - 1))
+    copies = placed.join(matches, "_cli", "left").select("*", pairs.alias("_pair"))
+    outlet = F.expr("_pair div coalesce(_products, 1)")
     customer = F.coalesce(F.col("cliente_id") - F.col("_first_customer"), F.lit(0))
-    line = (outlet * F.col("_customers") + customer) * F.col("block_size") + F.col("place")
+    line = (outlet * customers + customer) * F.col("block_size") + F.col("place")
     return copies.withColumns({
-        "venta_id": F.col("rows_before") + line * F.col("_products") + F.col("_pair") % F.col("_products") + 1,
+        "venta_id": F.col("rows_before") + line * products + F.col("_pair") % products + 1,
+        "sku": F.when(F.col("_products").isNotNull(), F.col("_sku")),
         "sucursal_id": F.col("_first_outlet") + outlet}).select(*FACT_VENTAS_COLUMNS)
 
 

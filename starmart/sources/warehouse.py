@@ -43,6 +43,10 @@ _MANIFEST_SCHEMA = T.StructType([
 _COMMITS_SCHEMA = T.StructType([*_MANIFEST_SCHEMA.fields, T.StructField("run", T.StringType())])
 
 
+# Tables are written once and read often. Row numbers never repeat, so a dictionary of them would be built in vain.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary#venta_id": "false"}
+
+
 class TableNotFound(LookupError):
     """No committed run contains the requested table."""
 
@@ -68,7 +72,7 @@ class Warehouse:
         layer, table = name.split(".", 1)
         self._written += 1
         path = f"{self.root}/{layer}/{table}/run={self.run_id}-{self._written}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**_FILE_OPTIONS)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -1,5 +1,6 @@
 """Publishing: failed runs leave the previous tables readable; reruns are identical."""
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,11 @@ def test_partitioned_table_prunes_by_date(spark, scratch_dir):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
         one_day._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(fecha_cierre" in plan
+
+
+def test_row_numbers_are_stored_without_a_dictionary(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    wh.stage("dwh.f", spark.range(1000).select(F.col("id").alias("venta_id"), (F.col("id") % 3).alias("sku")))
+    for part in ds.dataset(f"{scratch_dir}/wh/dwh/f").get_fragments():
+        ids, skus = (part.metadata.row_group(0).column(i) for i in (0, 1))
+        assert (ids.compression, ids.has_dictionary_page, skus.has_dictionary_page) == ("ZSTD", False, True)
