@@ -318,3 +318,9 @@ def recs_text(rec):
     out = io.StringIO()
     csv.writer(out, lineterminator="\n").writerow(["" if v is None else v for v in rec])
     return out.getvalue()
+
+
+def test_fields_of_lines_are_unquoted_one_by_one(spark):
+    lines = L.feed_lines(batch(spark), VENTAS)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "simple")
+    assert "regexp_extract_all(raw_text" in plan and "transform(regexp_extract_all(raw_text" not in plan
